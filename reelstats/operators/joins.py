@@ -1,0 +1,39 @@
+"""Lookup joins of a large fact side against a dimension table.
+
+A dimension is broadcast only after its row count is checked against a
+bound; beyond the bound the join is a shuffle join whose hot keys are
+spread over several tasks by salting, so one movie holding a large share of
+the clicks cannot overload a single task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_SALTS = 32
+
+
+def lookup_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "left",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    salts: int = DEFAULT_SALTS,
+    dim_rows: int | None = None,
+) -> DataFrame:
+    """Join ``facts`` to a dimension with one row per ``key``.
+
+    ``dim_rows`` may pass a known row count; otherwise the dimension is
+    counted (a cheap scan of a small table).
+    """
+    if dim_rows is None:
+        dim_rows = dim.count()
+    if dim_rows <= max_broadcast_rows:
+        return facts.join(F.broadcast(dim), key, how)
+    # A deterministic salt keeps recomputed tasks on the same partitions.
+    salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salts)).cast("int"))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")
