@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 INT32_MAX = 2147483647
 
-# Digits without the leading zeros, surrounded by optional white space.
-_ID_TEXT = r"^\s*0*([0-9]+)\s*$"
+# Digits surrounded by optional white space.
+_ID_TEXT = r"^\s*([0-9]+)\s*$"
 
 
 def parse_movie_id(text: Column | str) -> Column:
-    """Id text to int, or null when the text is not a valid id."""
+    """Id text to int, or null when the text is not a valid id.
+
+    One regular expression extracts the digits; ``try_cast`` to a 64-bit
+    integer reads leading zeros and gives null for empty or overlong text.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    digits = F.regexp_extract(text, _ID_TEXT, 1)
-    fits = (F.length(digits).between(1, 10)) & (digits.cast("long") <= F.lit(INT32_MAX))
-    return F.when(fits, digits.cast("int"))
+    value = F.regexp_extract(text, _ID_TEXT, 1).try_cast("long")
+    return F.when(value <= F.lit(INT32_MAX), value.cast("int"))
 
 
 def valid_id(value: Column | str) -> Column:

@@ -4,7 +4,11 @@ A click is one distinct ``seq_no`` of the log: the log redelivers some
 records, and a copy is identical to the original. Ids and times are parsed
 before the de-duplicating shuffle so that only typed, valid columns cross
 the network; because copies are identical, filtering before or after the
-de-duplication gives the same clicks.
+de-duplication gives the same clicks, and de-duplicating whole rows
+(``distinct``) equals keeping one row per ``seq_no``. ``distinct`` over
+fixed-width columns runs as a hash aggregate with a map-side partial step,
+where keeping the first value of text columns per key would fall back to a
+sort-based aggregate.
 """
 
 from __future__ import annotations
@@ -42,20 +46,20 @@ def normalize_clicks(raw: DataFrame, dedupe: bool = True) -> DataFrame:
         )
         .where(F.col("movie_id").isNotNull())
     )
-    return clicks.dropDuplicates(["seq_no"]) if dedupe else clicks
+    return clicks.distinct() if dedupe else clicks
 
 
 def click_times(raw: DataFrame) -> DataFrame:
     """Every distinct record with its click-time text and parsed time."""
     return (
-        raw.select("seq_no", "click_time", parse_click_time("click_time").alias("event_time"))
-        .dropDuplicates(["seq_no"])
+        raw.select("seq_no", "click_time").distinct()
+        .withColumn("event_time", parse_click_time("click_time"))
     )
 
 
 def flag_records(raw: DataFrame) -> DataFrame:
     """Distinct records with ``bad_movie_id`` / ``bad_click_time`` flags."""
-    typed = typed_records(raw).dropDuplicates(["seq_no"])
+    typed = typed_records(raw).distinct()
     return typed.select(
         "seq_no",
         "movie_id_text",

@@ -58,7 +58,7 @@ def with_titles(top: DataFrame, catalog: DataFrame, default: str = "unknown") ->
     """Top rows with catalogue title (``default`` when missing) and category."""
     lines = catalog.select(
         F.col("movie_id").cast("int").alias("movie_id"), "title", "category"
-    ).dropDuplicates(["movie_id"])
+    ).distinct()
     joined = top.join(lines, "movie_id", "left")
     return joined.select(
         "place",

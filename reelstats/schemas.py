@@ -67,6 +67,12 @@ APPLIED_BATCHES = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+# The last micro-batch applied by a streaming run.
+RUN_MARKS = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("last_batch", T.LongType()),
+])
+
 WINDOW_SNAPSHOT = T.StructType([
     T.StructField("movie_id", T.IntegerType()),
     T.StructField("click_count", T.LongType()),

@@ -45,16 +45,30 @@ class SnapshotTable:
 
 
 class TotalsStore:
-    """All-time totals per movie with a ledger of applied batches."""
+    """All-time totals per movie with a ledger of applied batches.
+
+    Two ledgers are kept, each committed with the totals it produced:
+
+    * ``ledger`` - every applied ``(run_id, batch_id)`` of an increment log
+      (:meth:`apply_log`), where batches may arrive in any order;
+    * ``marks`` - for a streaming run, the last applied batch id
+      (:meth:`apply_batch`). Spark commits a run's micro-batches in order and
+      only ever re-runs the last uncommitted one, so the applied batches of a
+      run are exactly ``0..last_batch`` and the ledger stays one row per run
+      instead of growing with every trigger.
+
+    A part that a write leaves unchanged is carried to the new version by
+    location, not rewritten.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.table = VersionedTable(spark, root)
 
     def seed(self, totals: DataFrame | str | None) -> None:
-        """Start from stored totals (a location or a frame) and an empty ledger."""
+        """Start from stored totals (a location or a frame) and empty ledgers."""
         if self.table.version() is None:
-            self.table.commit({"totals": totals, "ledger": None})
+            self.table.commit({"totals": totals, "ledger": None, "marks": None})
 
     def totals(self) -> DataFrame:
         return self.table.read("totals", schemas.CLICK_TOTALS).select(
@@ -64,28 +78,41 @@ class TotalsStore:
     def ledger(self) -> DataFrame:
         return self.table.read("ledger", schemas.APPLIED_BATCHES)
 
+    def marks(self) -> DataFrame:
+        return self.table.read("marks", schemas.RUN_MARKS)
+
+    def applied(self) -> DataFrame:
+        """Every applied ``(run_id, batch_id)``, from both ledgers."""
+        spelled = self.marks().select(
+            "run_id", F.explode(F.sequence(F.lit(0).cast("long"), "last_batch")).alias("batch_id")
+        )
+        return self.ledger().unionByName(spelled)
+
     def apply_log(self, log_lines: DataFrame) -> int:
         """Merge every not yet applied batch of an increment log; returns the version."""
+        parts = self.table.parts()
         lines = inc.distinct_lines(log_lines)
         ledger = self.ledger()
-        fresh = inc.unapplied(lines, ledger).persist()
+        fresh = inc.unapplied(lines, self.applied()).persist()
         try:
             new_totals = inc.merge_totals(self.totals(), inc.per_movie(fresh))
             new_ledger = ledger.unionByName(inc.batches_of(fresh))
-            return self.table.commit({"totals": new_totals, "ledger": new_ledger})
+            return self.table.commit({"totals": new_totals, "ledger": new_ledger, "marks": parts.get("marks")})
         finally:
             fresh.unpersist()
 
     def apply_batch(self, run_id: str, batch_id: int, increments: DataFrame) -> bool:
         """Add one micro-batch's per-movie increments once; False if already applied."""
-        ledger = self.ledger()
-        seen = ledger.where((F.col("run_id") == run_id) & (F.col("batch_id") == batch_id)).limit(1)
-        if not seen.isEmpty():
+        parts = self.table.parts()
+        marks = self.marks()
+        done = marks.where((F.col("run_id") == run_id) & (F.col("last_batch") >= batch_id)).limit(1)
+        if not done.isEmpty():
             log.info("batch %s/%s already applied; skipped", run_id, batch_id)
             return False
         new_totals = inc.merge_totals(self.totals(), increments)
-        entry = self.spark.createDataFrame([(run_id, int(batch_id))], schemas.APPLIED_BATCHES)
-        self.table.commit({"totals": new_totals, "ledger": ledger.unionByName(entry)})
+        mark = self.spark.createDataFrame([(run_id, int(batch_id))], schemas.RUN_MARKS)
+        new_marks = marks.where(F.col("run_id") != run_id).unionByName(mark)
+        self.table.commit({"totals": new_totals, "ledger": parts.get("ledger"), "marks": new_marks})
         return True
 
 

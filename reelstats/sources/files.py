@@ -67,7 +67,8 @@ def read_optional_catalog(spark: SparkSession, path: str, fmt: str = "parquet")
             raise
         log.warning("catalogue %s unavailable (%s); titles fall back to 'unknown'", path, exc.getCondition())
         return spark.createDataFrame([], schemas.TITLES)
-    return titles.where(F.col("title").isNotNull()).dropDuplicates(["movie_id"])
+    # Repeated catalogue lines are exact copies, so whole-row distinct keeps one per id.
+    return titles.where(F.col("title").isNotNull()).distinct()
 
 
 def run_sql(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def streaming_category_totals(records: DataFrame, catalog: DataFrame, table: Sna
                               trigger: str | None = "5 seconds",
                               dedupe_delay: str = DEDUPE_DELAY) -> StreamingQuery:
     """Running clicks per category: the stream joined to the static catalogue."""
-    movies = catalog.select(F.col("movie_id").cast("int").alias("movie_id"), "category").dropDuplicates(["movie_id"])
+    movies = catalog.select(F.col("movie_id").cast("int").alias("movie_id"), "category").distinct()
     clicks = deduped_clicks(records, dedupe_delay).select("movie_id")
     joined = lookup_join(clicks, movies, "movie_id", how="inner")
     counts = joined.groupBy("category").agg(F.count(F.lit(1)).alias("clicks"))
@@ -81,9 +81,7 @@ def live_top_movies(records: DataFrame, table: SnapshotTable, checkpoint: str, n
 def enrich_stream(records: DataFrame, catalog: DataFrame, sink: str, checkpoint: str,
                   trigger: str | None = "5 seconds", dedupe_delay: str = DEDUPE_DELAY) -> StreamingQuery:
     """Every click with its catalogue title and category, appended to Parquet."""
-    lines = catalog.select(F.col("movie_id").cast("int").alias("movie_id"), "title", "category").dropDuplicates(
-        ["movie_id"]
-    )
+    lines = catalog.select(F.col("movie_id").cast("int").alias("movie_id"), "title", "category").distinct()
     clicks = deduped_clicks(records, dedupe_delay).select("seq_no", "movie_id", "event_time")
     enriched = lookup_join(clicks, lines, "movie_id", how="left").select(
         "seq_no", "movie_id", "event_time", "title", "category"

@@ -43,17 +43,20 @@ def trending_job(
     clicks = deduped_clicks(records, dedupe_delay).select("seq_no", "movie_id", "event_time")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The watermark makes Spark run batches without new records; they
-        # carry no clicks and must neither empty the snapshot nor log a batch.
-        if batch.isEmpty():
-            return
+        # Cached once: the snapshot and the totals both read the batch, and
+        # every action on an uncached batch would run its plan again.
         batch = batch.persist()
         try:
+            rows = batch.count()
+            # The watermark makes Spark run batches without new records; they
+            # carry no clicks and must neither empty the snapshot nor log a batch.
+            if rows == 0:
+                return
             if snapshot is not None:
                 snapshot.replace(stamp_rows(windowed_click_counts(batch, size, slide), "create_time"))
             if totals is not None:
                 totals.apply_batch(run_id, batch_id, click_increments(batch))
-            log.info("batch %s of %s: %d clicks", batch_id, run_id, batch.count())
+            log.info("batch %s of %s: %d clicks", batch_id, run_id, rows)
         finally:
             batch.unpersist()
 

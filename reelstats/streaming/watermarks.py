@@ -23,9 +23,15 @@ WATERMARK_DELAY = "10 seconds"
 
 def watermarked_counts(records: DataFrame, delay: str = WATERMARK_DELAY, size: str = SLIDING_SIZE,
                        slide: str = SLIDING_SLIDE) -> DataFrame:
+    """Windowed counts of a raw click-record stream."""
+    return counts_of_clicks(typed_stream(records), delay, size, slide)
+
+
+def counts_of_clicks(clicks: DataFrame, delay: str = WATERMARK_DELAY, size: str = SLIDING_SIZE,
+                     slide: str = SLIDING_SLIDE) -> DataFrame:
+    """Windowed counts of typed clicks ``(seq_no, movie_id, event_time)``."""
     clicks = (
-        typed_stream(records)
-        .where(F.col("event_time").isNotNull())
+        clicks.where(F.col("event_time").isNotNull())
         .withWatermark("event_time", delay)
         .dropDuplicates(["seq_no", "event_time"])
     )
