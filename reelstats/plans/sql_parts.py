@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) used by the tests."""
+"""Shared pieces of the SQL (DuckDB dialect) that states what queries return; the tests run it."""
 
 # A click id: ASCII digits (leading zeros and surrounding spaces allowed) up to 2^31-1.
 MOVIE_ID_SQL = """CASE WHEN length(regexp_extract({col}, '^\\s*0*([0-9]+)\\s*$', 1)) BETWEEN 1 AND 10
