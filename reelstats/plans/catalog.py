@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats import session
 from reelstats.operators import catalog as cat
+from reelstats.operators.metrics import counted
 from reelstats.sources.files import read_optional_catalog as _read_titles
 from reelstats.tables import read_table, table_path
 
@@ -80,8 +81,11 @@ def explore_catalog(spark: SparkSession, catalog_path: str, out_dir: str,
     lines.orderBy("movie_id").show(10, truncate=False)
     counts_path = f"{out_dir}/category_counts"
     listing_path = f"{out_dir}/movies_in_category"
-    cat.category_counts(catalog).write.mode("errorifexists").parquet(counts_path)
-    cat.movies_in_category(catalog, category).write.mode("errorifexists").parquet(listing_path)
+    counts, counts_obs = counted(cat.category_counts(catalog))
+    counts.write.mode("errorifexists").parquet(counts_path)
+    listing, listing_obs = counted(cat.movies_in_category(catalog, category))
+    listing.write.mode("errorifexists").parquet(listing_path)
+    log.info("wrote %d categories and %d %s movies", counts_obs.get["rows"], listing_obs.get["rows"], category)
     return spark.read.parquet(counts_path)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelstats import session
 from reelstats.operators import ratings as rt
+from reelstats.operators.metrics import counted
 from reelstats.operators import reco_store as rs
 from reelstats.operators import recommend as rec
 from reelstats.plans.sql_parts import TRAINING_CTE
@@ -172,11 +173,11 @@ def run_recommendations(
     users = rt.target_users(training, n_users)
     titled = rec.attach_titles(rec.recommend_for(model, users, k), read_optional_catalog(spark, catalog_path))
     recs_path = f"{out_dir}/recommendations"
-    titled.write.mode("errorifexists").parquet(recs_path)
+    observed, obs = counted(titled, "recommendations")
+    observed.write.mode("errorifexists").parquet(recs_path)
+    log.info("recommendation job wrote %d rows", obs.get["rows"])
     written = spark.read.parquet(recs_path)
     store.upsert(rec.keyed_rows(written))
-    rows = written.count()
-    log.info("recommendation job wrote %d rows", rows)
     return written
 
 
