@@ -4,8 +4,9 @@ Every query calls :func:`prepare` first: click times and window bounds are
 UTC text, so the session time zone must be UTC whatever the host zone is.
 
 Jobs that write tables or stream checkpoints put them under the folder the
-cluster names in ``spark.checkpoint.dir``; only when that is unset (local
-runs, tests) is a fresh local folder created and registered.
+cluster names in ``spark.checkpoint.dir``. Only a local-mode session without
+that setting (a laptop, the tests) gets a fresh local folder; on a cluster
+the setting is required, since a machine-local folder is not shared.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="reelstats-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
