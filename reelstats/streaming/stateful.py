@@ -68,6 +68,14 @@ def live_top_movies(records: DataFrame, table: SnapshotTable, checkpoint: str, n
     counts = deduped_clicks(records, dedupe_delay).groupBy("movie_id").agg(F.count(F.lit(1)).alias("total_click"))
 
     def refresh(updated: DataFrame, batch_id: int) -> None:
+        updated = updated.persist()
+        try:
+            if updated.count():
+                _refresh(updated)
+        finally:
+            updated.unpersist()
+
+    def _refresh(updated: DataFrame) -> None:
         previous = table.read().select("movie_id", "total_click")
         candidates = previous.unionByName(updated.select("movie_id", "total_click")).groupBy("movie_id").agg(
             F.max("total_click").alias("total_click")

@@ -55,6 +55,12 @@ def closed_window_counts(records: DataFrame, sink: str, checkpoint: str, trigger
     return start(writer, checkpoint, trigger)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def upsert_windows(spark: SparkSession, root: str, changed: DataFrame) -> None:
     """Replace stored rows of the changed ``(movie_id, window_start)`` keys.
 
@@ -65,11 +71,8 @@ def upsert_windows(spark: SparkSession, root: str, changed: DataFrame) -> None:
     """
     keys = ["movie_id", "window_start"]
     changed = changed.withColumn("window_day", F.substring("window_start", 1, 10))
-    try:
+    if _exists(spark, root):
         stored = spark.read.parquet(root)
-    except Exception:
-        stored = None
-    if stored is not None:
         touched = changed.select("window_day").distinct()
         kept = stored.join(touched, "window_day", "left_semi").join(changed.select(*keys), keys, "left_anti")
         changed = kept.unionByName(changed).checkpoint(eager=True)
@@ -89,7 +92,17 @@ def upserted_window_counts(records: DataFrame, root: str, checkpoint: str, trigg
     counts = watermarked_counts(records, delay, size, slide)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_windows(spark, root, batch)
+        if not _exists(spark, root):
+            upsert_windows(spark, root, batch)  # nothing to merge: one pass
+            return
+        # A merge reads the batch twice: cache it so the stateful plan runs
+        # once. Batches that only advance the watermark change no count.
+        batch = batch.persist()
+        try:
+            if batch.count():
+                upsert_windows(spark, root, batch)
+        finally:
+            batch.unpersist()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write)
     return start(writer, checkpoint, trigger)
