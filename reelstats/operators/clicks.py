@@ -139,3 +139,39 @@ def ingest_summary(raw: DataFrame) -> DataFrame:
         "no_time",
         (F.col("clicks_distinct") - F.col("bad_id")).alias("counted"),
     )
+
+
+def lateness_by_day(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per UTC ingest day, how far click times trail ingest times.
+
+    ``late_*`` count clicks whose time is more than 10 seconds, 1 minute or
+    1 hour behind their ingest time (the watermark and de-duplication delays
+    to choose between); ``p50_s`` / ``p99_s`` are approximate quantiles of the
+    lateness in seconds (mergeable sketches, bounded memory per group) and
+    ``max_s`` the exact largest lateness. Clicks are distinct valid records
+    with a readable time.
+    """
+    typed = (
+        raw.select(
+            "seq_no",
+            "ingest_time",
+            parse_movie_id("movie_id").alias("movie_id"),
+            parse_click_time("click_time").alias("event_time"),
+        )
+        .where(F.col("movie_id").isNotNull() & F.col("event_time").isNotNull())
+        .distinct()
+    )
+    lag = (F.unix_micros("ingest_time") - F.unix_micros("event_time")) / F.lit(1_000_000)
+    return (
+        typed.select(F.date_format("ingest_time", "yyyy-MM-dd").alias("ingest_day"), lag.alias("lag"))
+        .groupBy("ingest_day")
+        .agg(
+            F.count(F.lit(1)).alias("clicks"),
+            F.count(F.when(F.col("lag") > 10, 1)).alias("late_10s"),
+            F.count(F.when(F.col("lag") > 60, 1)).alias("late_1m"),
+            F.count(F.when(F.col("lag") > 3600, 1)).alias("late_1h"),
+            F.percentile_approx("lag", 0.5, accuracy).alias("p50_s"),
+            F.percentile_approx("lag", 0.99, accuracy).alias("p99_s"),
+            F.max("lag").alias("max_s"),
+        )
+    )

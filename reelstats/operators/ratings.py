@@ -74,3 +74,30 @@ def matrix_summary(training: DataFrame) -> DataFrame:
         F.countDistinct("movie_id").alias("movies"),
         F.countDistinct("user_id", "movie_id").alias("pairs"),
     )
+
+
+def category_ratings(training: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Ratings per catalogue category: lines, distinct raters and mean rating.
+
+    Ratings are first summed per movie (one row per movie), so the join with
+    the catalogue moves one row per movie however skewed the ratings are;
+    raters are counted from distinct (category, user) pairs.
+    """
+    movies = catalog.select(F.col("movie_id").cast("int").alias("movie_id"), "category").distinct()
+    per_movie = training.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
+    )
+    sums = per_movie.join(movies, "movie_id").groupBy("category").agg(
+        F.sum("n").alias("ratings"), F.sum("total").alias("total")
+    )
+    raters = (
+        training.select("movie_id", "user_id").distinct()
+        .join(movies, "movie_id")
+        .select("category", "user_id").distinct()
+        .groupBy("category").agg(F.count(F.lit(1)).alias("raters"))
+    )
+    # Null is a category of its own, so the two halves join null-safely.
+    joined = sums.join(raters.withColumnRenamed("category", "_c"), F.col("category").eqNullSafe(F.col("_c")))
+    return joined.select(
+        "category", "ratings", "raters", (F.col("total") / F.col("ratings")).alias("mean_rating")
+    )

@@ -49,6 +49,18 @@ SELECT (SELECT count(*) FROM click_log) AS records,
        count(*) FILTER (WHERE movie_id IS NOT NULL) AS counted
 FROM records"""
 
+# The exact columns of the lateness report (quantiles are approximate and left out).
+LATENESS_COUNTS_SQL = f"""WITH {RECORDS_CTE},
+timed AS (SELECT DISTINCT r.seq_no, c.ingest_time, r.event_time FROM records r
+          JOIN (SELECT DISTINCT seq_no, ingest_time FROM click_log) c USING (seq_no)
+          WHERE r.movie_id IS NOT NULL AND r.event_time IS NOT NULL),
+lags AS (SELECT strftime(ingest_time AT TIME ZONE 'UTC', '%Y-%m-%d') AS ingest_day,
+                (epoch_us(ingest_time) - epoch_us(event_time)) / 1000000.0 AS lag FROM timed)
+SELECT ingest_day, count(*) AS clicks, count(*) FILTER (WHERE lag > 10) AS late_10s,
+       count(*) FILTER (WHERE lag > 60) AS late_1m, count(*) FILTER (WHERE lag > 3600) AS late_1h,
+       max(lag) AS max_s
+FROM lags GROUP BY ingest_day"""
+
 TOP_CLICKED_SQL = f"""WITH {CLICKS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY total_click DESC, movie_id) AS INTEGER) AS place, movie_id, total_click
 FROM (SELECT movie_id, count(*) AS total_click FROM clicks GROUP BY movie_id)
@@ -135,3 +147,8 @@ def approx_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_clicked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most clicked movies of the log, with their places."""
     return lb.top_clicked(ck.click_increments(clicks_of(spark, data_dir)))
+
+
+def click_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingest day, how late click times arrive (to size watermark delays)."""
+    return ck.lateness_by_day(_log(spark, data_dir))

@@ -33,6 +33,12 @@ SELECT count(*) AS ratings, count(DISTINCT user_id) AS users, count(DISTINCT mov
 FROM training"""
 
 
+CATEGORY_RATINGS_SQL = f"""WITH {TRAINING_CTE},
+movies AS (SELECT DISTINCT CAST(movie_id AS INTEGER) AS movie_id, category FROM movie_catalog)
+SELECT category, count(*) AS ratings, count(DISTINCT user_id) AS raters, avg(rating) AS mean_rating
+FROM training JOIN movies USING (movie_id) GROUP BY category"""
+
+
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     return read_table(spark, data_dir, "movie_ratings")
@@ -65,3 +71,8 @@ def target_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, users, movies and pairs that training will see."""
     return rt.matrix_summary(training_of(spark, data_dir))
+
+
+def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, raters and mean rating per catalogue category."""
+    return rt.category_ratings(training_of(spark, data_dir), read_table(spark, data_dir, "movie_catalog"))

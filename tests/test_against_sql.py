@@ -48,6 +48,9 @@ CASES = [
     ("distinct_users", ratings.distinct_users, ratings.DISTINCT_USERS_SQL, None),
     ("target_users", ratings.target_users, ratings.TARGET_USERS_SQL, None),
     ("rating_matrix_summary", ratings.rating_matrix_summary, ratings.MATRIX_SUMMARY_SQL, None),
+    ("category_rating_summary", ratings.category_rating_summary, ratings.CATEGORY_RATINGS_SQL, None),
+    ("click_lateness", clicks.click_lateness, clicks.LATENESS_COUNTS_SQL,
+     ["ingest_day", "clicks", "late_10s", "late_1m", "late_1h", "max_s"]),
     ("attach_titles", recommendations.attach_titles, recommendations.ATTACH_TITLES_SQL, None),
     ("keyed_reco_rows", recommendations.keyed_reco_rows, recommendations.KEYED_ROWS_SQL, None),
     ("upsert_reco_store", recommendations.upsert_reco_store, recommendations.UPSERT_SQL, None),

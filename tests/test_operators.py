@@ -175,3 +175,22 @@ def test_approx_top_movies_within_bounds(spark):
         assert exact[r.movie_id] >= tenth - 2 * n / 301
     heavy = {m for m, c in exact.items() if c > n / 10}
     assert heavy <= {r.movie_id for r in approx}
+
+
+def test_lateness_quantiles_within_rank_error(spark):
+    import numpy as np
+
+    log = read_table(spark, data_dir(), "click_log")
+    report = {r.ingest_day: r for r in ck.lateness_by_day(log).collect()}
+    clicks = (
+        ck.typed_records(log).where("movie_id IS NOT NULL AND event_time IS NOT NULL")
+        .join(log.select("seq_no", "ingest_time").distinct(), "seq_no")
+        .select(F.date_format("ingest_time", "yyyy-MM-dd").alias("day"),
+                ((F.unix_micros("ingest_time") - F.unix_micros("event_time")) / 1e6).alias("lag"))
+        .distinct()
+    )
+    for day, rows in clicks.toPandas().groupby("day"):
+        lags = np.sort(rows.lag.to_numpy())
+        for q, got in ((0.5, report[day].p50_s), (0.99, report[day].p99_s)):
+            rank = np.searchsorted(lags, got, side="right") / len(lags)
+            assert abs(rank - q) <= 0.01, (day, q, rank)
