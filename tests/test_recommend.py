@@ -100,6 +100,7 @@ def test_job_without_catalogue_titles_unknown(spark, scratch):
 
 
 def test_keyed_text_of_scores(spark):
+    # Made-up recommendations.
     recs = spark.createDataFrame([(7, 100, "t", 4.1), (70, 1, "u", 4.0)],
                                  "user_id int, movie_id int, movie_title string, predict_rating float")
     got = sorted(tuple(r) for r in rec.keyed_rows(recs).collect())

@@ -47,6 +47,7 @@ def _log(spark, rows):
 
 
 def test_totals_add_each_batch_once(spark, scratch):
+    # Made-up stored totals and increment lines, with one replayed line.
     stored = spark.createDataFrame([(1, 10, None), (2, 5, None)], schemas.CLICK_TOTALS)
     store = TotalsStore(spark, f"{scratch}/totals")
     store.seed(stored)
@@ -74,6 +75,7 @@ def test_stream_batches_apply_once(spark, scratch):
 
 
 def _keyed(spark, rows):
+    """Keyed store rows from made-up (user, movie, title, score) tuples."""
     return spark.createDataFrame(
         [(f"{u}_{m}", str(u), str(m), t, p) for u, m, t, p in rows], schemas.RECO_STORE
     )
