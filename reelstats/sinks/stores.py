@@ -117,10 +117,22 @@ class TotalsStore:
 
 
 class KeyedStore:
-    """Recommendation rows keyed ``<user_id>_<movie_id>``, all values text."""
+    """Recommendation rows keyed ``<user_id>_<movie_id>``, all values text.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Rows are bucketed by a hash of ``user_id`` (so all keys of a user share
+    a bucket). An upsert rewrites only the buckets its new rows fall in; the
+    commit maps every bucket to its folder, carrying untouched buckets over
+    from the previous version by reference. A store seeded from an
+    unbucketed table is bucketed by its first upsert.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark = spark
         self.table = VersionedTable(spark, root)
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
 
     def seed(self, rows: DataFrame | str | None) -> None:
         if self.table.version() is None:
@@ -130,5 +142,29 @@ class KeyedStore:
         return self.table.read("data", schemas.RECO_STORE).select(*STORE_COLUMNS)
 
     def upsert(self, new: DataFrame, key: str = "row_key") -> int:
-        """Write the merged store as a new version; other keys survive."""
-        return self.table.commit({"data": upsert_by_key(self.read(), new, key)})
+        """Write the merged rows of the touched buckets as a new version.
+
+        With ``key="user_id"`` each new user's whole stored list is replaced;
+        other keys and users survive either way.
+        """
+        layout = self.table.parts().get("data")
+        new = new.select(*STORE_COLUMNS).withColumn("bucket", self._bucket()).persist()
+        try:
+            if isinstance(layout, dict):
+                # At most `buckets` small integers reach the driver.
+                touched = sorted(r.bucket for r in new.select("bucket").distinct().collect())
+                stored_paths = [layout[str(b)] for b in touched if str(b) in layout]
+                stored = (
+                    self.spark.read.schema(schemas.RECO_STORE).parquet(*stored_paths)
+                    if stored_paths else self.spark.createDataFrame([], schemas.RECO_STORE)
+                )
+                kept = dict(layout)
+            else:
+                stored, kept = self.read(), {}
+            merged = upsert_by_key(stored, new.drop("bucket"), key).withColumn("bucket", self._bucket())
+            version, path = self.table.new_location("data")
+            merged.write.mode("errorifexists").partitionBy("bucket").parquet(path)
+            kept.update(self.table.subfolders(path))
+            return self.table.commit({"data": kept}, version=version)
+        finally:
+            new.unpersist()

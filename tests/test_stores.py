@@ -99,3 +99,18 @@ def test_replace_user_lists(spark, scratch):
     store.seed(_keyed(spark, [(7, 1, "a", "1.0"), (7, 2, "b", "1.0"), (70, 1, "c", "1.0")]))
     store.upsert(_keyed(spark, [(7, 3, "d", "2.0")]), key="user_id")
     assert sorted(r.row_key for r in store.read().collect()) == ["70_1", "7_3"]
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    store = KeyedStore(spark, f"{scratch}/store", buckets=8)
+    store.seed(_keyed(spark, [(u, m, "t", "1.0") for u in range(1, 41) for m in (1, 2, 3)]))
+    store.upsert(_keyed(spark, [(1, 9, "new", "5.0")]))  # buckets the seeded rows
+    before = store.table.parts()["data"]
+    assert len(before) == 8
+    store.upsert(_keyed(spark, [(2, 9, "new", "5.0")]))
+    after = store.table.parts()["data"]
+    changed = [b for b in after if after[b] != before[b]]
+    assert len(changed) == 1
+    rows = store.read()
+    assert rows.count() == 122
+    assert {r.row_key for r in rows.where("movie_title = 'new'").collect()} == {"1_9", "2_9"}
