@@ -93,7 +93,11 @@ class TotalsStore:
         parts = self.table.parts()
         lines = inc.distinct_lines(log_lines)
         ledger = self.ledger()
-        fresh = inc.unapplied(lines, self.applied()).persist()
+        marks = self.marks()
+        # A stream's batches 0..last_batch are applied: one row per run, joined
+        # on run_id with a range condition instead of listing every batch id.
+        covered = (lines["run_id"] == marks["run_id"]) & (lines["batch_id"] <= marks["last_batch"])
+        fresh = inc.unapplied(lines, ledger).join(marks, covered, "left_anti").persist()
         try:
             new_totals = inc.merge_totals(self.totals(), inc.per_movie(fresh))
             new_ledger = ledger.unionByName(inc.batches_of(fresh))

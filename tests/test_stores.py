@@ -114,3 +114,15 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch):
     rows = store.read()
     assert rows.count() == 122
     assert {r.row_key for r in rows.where("movie_title = 'new'").collect()} == {"1_9", "2_9"}
+
+
+def test_log_merge_respects_stream_marks(spark, scratch):
+    store = TotalsStore(spark, f"{scratch}/totals")
+    store.seed(None)
+    inc = spark.createDataFrame([(7, 2)], "movie_id int, increment long")
+    store.apply_batch("run-a", 0, inc)
+    store.apply_batch("run-a", 1, inc)
+    # Made-up log: run-a's batches 0 and 1 were already applied by the stream.
+    log = _log(spark, [("run-a", 0, 7, 2), ("run-a", 1, 7, 2), ("run-a", 2, 7, 5), ("run-b", 0, 7, 1)])
+    store.apply_log(log)
+    assert store.totals().first().total_click == 10
