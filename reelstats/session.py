@@ -65,6 +65,8 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        # Each batch checkpoints only the state changes, not a state snapshot.
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if shuffle_partitions is None:
         shuffle_partitions = os.cpu_count() or 8

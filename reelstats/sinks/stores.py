@@ -47,15 +47,16 @@ class SnapshotTable:
 class TotalsStore:
     """All-time totals per movie with a ledger of applied batches.
 
-    Two ledgers are kept, each committed with the totals it produced:
+    Two ledgers are kept, each committed atomically with the totals it
+    produced:
 
     * ``ledger`` - every applied ``(run_id, batch_id)`` of an increment log
-      (:meth:`apply_log`), where batches may arrive in any order;
-    * ``marks`` - for a streaming run, the last applied batch id
-      (:meth:`apply_batch`). Spark commits a run's micro-batches in order and
-      only ever re-runs the last uncommitted one, so the applied batches of a
-      run are exactly ``0..last_batch`` and the ledger stays one row per run
-      instead of growing with every trigger.
+      (:meth:`apply_log`), where batches may arrive in any order; a table.
+    * ``marks`` - for each streaming run, the last applied batch id
+      (:meth:`apply_batch`), kept in the commit file's metadata. Spark
+      commits a run's micro-batches in order and only ever re-runs the last
+      uncommitted one, so the applied batches of a run are exactly
+      ``0..last_batch``: one value per run, checked without a Spark job.
 
     A part that a write leaves unchanged is carried to the new version by
     location, not rewritten.
@@ -68,7 +69,7 @@ class TotalsStore:
     def seed(self, totals: DataFrame | str | None) -> None:
         """Start from stored totals (a location or a frame) and empty ledgers."""
         if self.table.version() is None:
-            self.table.commit({"totals": totals, "ledger": None, "marks": None})
+            self.table.commit({"totals": totals, "ledger": None}, meta={"marks": {}})
 
     def totals(self) -> DataFrame:
         return self.table.read("totals", schemas.CLICK_TOTALS).select(
@@ -78,8 +79,12 @@ class TotalsStore:
     def ledger(self) -> DataFrame:
         return self.table.read("ledger", schemas.APPLIED_BATCHES)
 
+    def run_marks(self) -> dict[str, int]:
+        return dict(self.table.meta().get("marks", {}))
+
     def marks(self) -> DataFrame:
-        return self.table.read("marks", schemas.RUN_MARKS)
+        """The run marks as a table (one row per streaming run)."""
+        return self.spark.createDataFrame(sorted(self.run_marks().items()), schemas.RUN_MARKS)
 
     def applied(self) -> DataFrame:
         """Every applied ``(run_id, batch_id)``, from both ledgers."""
@@ -90,7 +95,7 @@ class TotalsStore:
 
     def apply_log(self, log_lines: DataFrame) -> int:
         """Merge every not yet applied batch of an increment log; returns the version."""
-        parts = self.table.parts()
+        meta = self.table.meta()
         lines = inc.distinct_lines(log_lines)
         ledger = self.ledger()
         marks = self.marks()
@@ -101,22 +106,20 @@ class TotalsStore:
         try:
             new_totals = inc.merge_totals(self.totals(), inc.per_movie(fresh))
             new_ledger = ledger.unionByName(inc.batches_of(fresh))
-            return self.table.commit({"totals": new_totals, "ledger": new_ledger, "marks": parts.get("marks")})
+            return self.table.commit({"totals": new_totals, "ledger": new_ledger}, meta=meta)
         finally:
             fresh.unpersist()
 
     def apply_batch(self, run_id: str, batch_id: int, increments: DataFrame) -> bool:
         """Add one micro-batch's per-movie increments once; False if already applied."""
         parts = self.table.parts()
-        marks = self.marks()
-        done = marks.where((F.col("run_id") == run_id) & (F.col("last_batch") >= batch_id)).limit(1)
-        if not done.isEmpty():
+        marks = dict((parts.get("_meta") or {}).get("marks", {}))
+        if marks.get(run_id, -1) >= batch_id:
             log.info("batch %s/%s already applied; skipped", run_id, batch_id)
             return False
         new_totals = inc.merge_totals(self.totals(), increments)
-        mark = self.spark.createDataFrame([(run_id, int(batch_id))], schemas.RUN_MARKS)
-        new_marks = marks.where(F.col("run_id") != run_id).unionByName(mark)
-        self.table.commit({"totals": new_totals, "ledger": parts.get("ledger"), "marks": new_marks})
+        marks[run_id] = int(batch_id)
+        self.table.commit({"totals": new_totals, "ledger": parts.get("ledger")}, meta={"marks": marks})
         return True
 
 

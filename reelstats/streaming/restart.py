@@ -1,9 +1,9 @@
 """Running totals that survive stops and restarts.
 
 The job is the trending job's totals half: offsets live in the checkpoint,
-and the totals store's ledger of ``(run_id, batch_id)`` makes a batch that
-was written but not yet committed to the checkpoint harmless when Spark
-runs it again after the restart.
+and the totals store's record of applied ``(run_id, batch_id)`` makes a
+batch that was written but not yet committed to the checkpoint harmless
+when Spark runs it again after the restart.
 """
 
 from __future__ import annotations
@@ -21,23 +21,3 @@ def run_totals_once(spark: SparkSession, source: str, store: TotalsStore, checkp
     """Process every log file available now into ``store``, then stop."""
     records = stream_click_log(spark, source, max_files_per_trigger=max_files_per_trigger, glob=glob)
     run_to_end(trending.trending_job(spark, records, None, store, checkpoint, trigger=None))
-
-
-def forget_last_commit(spark: SparkSession, checkpoint: str) -> int | None:
-    """Drop the checkpoint's last commit marker, as a crash between writing a
-    batch and committing it would leave it; returns that batch id.
-
-    Only for checkpoints this process created: it is how a restart test
-    makes Spark run the last batch again.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/commits")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = [int(s.getPath().getName()) for s in fs.listStatus(path) if s.getPath().getName().isdigit()]
-    if not ids:
-        return None
-    last = max(ids)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/commits/{last}"), False)
-    return last

@@ -15,11 +15,22 @@ from reelstats.sinks.stores import SnapshotTable, TotalsStore
 from reelstats.sources.streams import stream_click_log
 from reelstats.streaming import stateful, trending, watermarks
 from reelstats.streaming.common import run_to_end
-from reelstats.streaming.restart import forget_last_commit, run_totals_once
+from reelstats.streaming.restart import run_totals_once
 from reelstats.tables import read_table
 from tests.conftest import data_dir
 
 
+def forget_last_commit(checkpoint: str) -> None:
+    """Remove the last commit marker of a test checkpoint (a crash between a
+    batch's write and its commit), so the restart runs that batch again."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    checksum = os.path.join(commits, f".{last}.crc")  # the local file system's checksum file
+    if os.path.exists(checksum):
+        os.remove(checksum)
+
+
 def write_log_files(folder: str, chunks: list[list[tuple]]) -> None:
     """One Parquet file per chunk, with increasing modification times."""
     os.makedirs(folder, exist_ok=True)
@@ -52,7 +63,7 @@ def test_running_totals_for_any_split_and_replay(spark, scratch, expected_increm
     store = TotalsStore(spark, f"{scratch}/totals")
     store.seed(None)
     run_totals_once(spark, source, store, f"{scratch}/ck", max_files_per_trigger=2)
-    forget_last_commit(spark, f"{scratch}/ck")  # the last batch runs again on restart
+    forget_last_commit(f"{scratch}/ck")  # the last batch runs again on restart
     run_totals_once(spark, source, store, f"{scratch}/ck", max_files_per_trigger=2)
     got = {r.movie_id: r.total_click for r in store.totals().collect()}
     assert got == expected_increments
