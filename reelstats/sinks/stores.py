@@ -33,8 +33,9 @@ def stamp_rows(df: DataFrame, column: str, at=None) -> DataFrame:
 class SnapshotTable:
     """A table replaced whole on each write."""
 
-    def __init__(self, spark: SparkSession, root: str, schema=schemas.WINDOW_SNAPSHOT):
-        self.table = VersionedTable(spark, root)
+    def __init__(self, spark: SparkSession, root: str, schema=schemas.WINDOW_SNAPSHOT,
+                 retain: int | None = None):
+        self.table = VersionedTable(spark, root, retain)
         self.schema = schema
 
     def replace(self, df: DataFrame) -> int:
@@ -62,9 +63,9 @@ class TotalsStore:
     location, not rewritten.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, retain: int | None = None):
         self.spark = spark
-        self.table = VersionedTable(spark, root)
+        self.table = VersionedTable(spark, root, retain)
 
     def seed(self, totals: DataFrame | str | None) -> None:
         """Start from stored totals (a location or a frame) and empty ledgers."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,3 +128,19 @@ def test_log_merge_respects_stream_marks(spark, scratch):
     log = _log(spark, [("run-a", 0, 7, 2), ("run-a", 1, 7, 2), ("run-a", 2, 7, 5), ("run-b", 0, 7, 1)])
     store.apply_log(log)
     assert store.totals().first().total_click == 10
+
+
+def test_writer_keeps_only_its_recent_versions(spark, scratch):
+    store = TotalsStore(spark, f"{scratch}/totals", retain=2)
+    store.seed(spark.createDataFrame([(1, 1, None)], schemas.CLICK_TOTALS))
+    store.apply_log(_log(spark, [("r", 0, 1, 1)]))  # ledger written here, carried later
+    inc = spark.createDataFrame([(1, 1)], "movie_id int, increment long")
+    for batch in range(5):
+        store.apply_batch("s", batch, inc)
+    folders = sorted(n for n in os.listdir(f"{scratch}/totals") if n.startswith("v"))
+    # The last two versions, plus the one whose ledger the latest still uses.
+    assert folders == ["v00000001", "v00000005", "v00000006"]
+    assert store.totals().first().total_click == 7
+    assert sorted(tuple(r) for r in store.applied().collect())[:1] == [("r", 0)]
+    # A fresh reader finds the latest version.
+    assert TotalsStore(spark, f"{scratch}/totals").totals().first().total_click == 7
