@@ -194,3 +194,19 @@ def test_lateness_quantiles_within_rank_error(spark):
         for q, got in ((0.5, report[day].p50_s), (0.99, report[day].p99_s)):
             rank = np.searchsorted(lags, got, side="right") / len(lags)
             assert abs(rank - q) <= 0.01, (day, q, rank)
+
+
+def test_empty_inputs(spark, scratch):
+    from reelstats.sinks.stores import SnapshotTable, stamp_rows
+
+    empty_totals = spark.createDataFrame([], "movie_id int, total_click long")
+    assert ranking.global_place(empty_totals, lb.totals_order()).count() == 0
+    assert ranking.top_k(empty_totals, lb.totals_order(), 10).count() == 0
+    one = spark.createDataFrame([(5, 1)], "movie_id int, total_click long")
+    assert [tuple(r) for r in ranking.global_place(one, lb.totals_order()).collect()] == [(5, 1, 1)]
+    clicks = spark.createDataFrame([], "seq_no long, movie_id int, event_time timestamp")
+    counts = win.windowed_click_counts(clicks)
+    assert counts.count() == 0
+    snap = SnapshotTable(spark, f"{scratch}/snap")
+    snap.replace(stamp_rows(counts, "create_time"))
+    assert snap.read().count() == 0 and snap.read().columns[-1] == "create_time"
