@@ -54,14 +54,11 @@ def als_estimator(rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float =
     return als
 
 
-def factor_blocks(spark, most: int = 10) -> int:
-    """Blocks per factor matrix: Spark's default of 10, fewer on fewer cores.
-
-    Scoring every user crosses user blocks with movie blocks, so the block
-    count must not grow with the cluster: 10 x 10 tasks each score a tenth
-    of the users against a tenth of the movies at any scale.
-    """
-    return max(1, min(most, spark.sparkContext.defaultParallelism))
+# Blocks per factor matrix. Fixed, not derived from the cluster: the block
+# layout decides the factors a seed produces, and scoring every user runs
+# FACTOR_BLOCKS x FACTOR_BLOCKS tasks, each a slice of users against a slice
+# of movies, at any scale.
+FACTOR_BLOCKS = 10
 
 
 def train_als(training: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER,
@@ -80,7 +77,7 @@ def train_als(training: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER,
     checkpoint_root(spark)  # ALS checkpoints its factor lineage there
     if training.isEmpty():
         raise NoTrainingRows("no rating line is usable for training")
-    model = als_estimator(rank, max_iter, reg_param, seed, blocks=factor_blocks(spark)).fit(training)
+    model = als_estimator(rank, max_iter, reg_param, seed, blocks=FACTOR_BLOCKS).fit(training)
     if key is not None:
         _MODELS[key] = model
     return model
