@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelstats import schemas
 from reelstats.operators import increments as inc
-from reelstats.operators.reco_store import STORE_COLUMNS, upsert_by_key
+from reelstats.operators.reco_store import STORE_COLUMNS, lookup, upsert_by_key
 from reelstats.sinks.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -149,6 +149,19 @@ class KeyedStore:
     def read(self) -> DataFrame:
         return self.table.read("data", schemas.RECO_STORE).select(*STORE_COLUMNS)
 
+    def lookup(self, user_id: int | str) -> DataFrame:
+        """Every stored row of one user, reading only that user's bucket."""
+        layout = self.table.parts().get("data")
+        if not isinstance(layout, dict):
+            return lookup(self.read(), user_id)
+        bucket = self.spark.range(1).select(
+            F.pmod(F.xxhash64(F.lit(str(user_id))), F.lit(self.buckets)).alias("b")
+        ).first().b
+        path = layout.get(str(bucket))
+        if path is None:
+            return lookup(self.spark.createDataFrame([], schemas.RECO_STORE), user_id)
+        return lookup(self.spark.read.schema(schemas.RECO_STORE).parquet(path), user_id)
+
     def upsert(self, new: DataFrame, key: str = "row_key") -> int:
         """Write the merged rows of the touched buckets as a new version.
 
@@ -171,7 +184,12 @@ class KeyedStore:
                 stored, kept = self.read(), {}
             merged = upsert_by_key(stored, new.drop("bucket"), key).withColumn("bucket", self._bucket())
             version, path = self.table.new_location("data")
-            merged.write.mode("errorifexists").partitionBy("bucket").parquet(path)
+            # Sorted by user within each bucket, so Parquet statistics let a
+            # lookup skip the row groups of other users.
+            (
+                merged.repartition("bucket").sortWithinPartitions("user_id", "row_key")
+                .write.mode("errorifexists").partitionBy("bucket").parquet(path)
+            )
             kept.update(self.table.subfolders(path))
             return self.table.commit({"data": kept}, version=version)
         finally:

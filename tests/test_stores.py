@@ -144,3 +144,15 @@ def test_writer_keeps_only_its_recent_versions(spark, scratch):
     assert sorted(tuple(r) for r in store.applied().collect())[:1] == [("r", 0)]
     # A fresh reader finds the latest version.
     assert TotalsStore(spark, f"{scratch}/totals").totals().first().total_click == 7
+
+
+def test_lookup_reads_one_bucket(spark, scratch):
+    store = KeyedStore(spark, f"{scratch}/store", buckets=8)
+    store.seed(_keyed(spark, [(u, m, "t", "1.0") for u in (7, 70, 712, 8) for m in (1, 2)]))
+    assert sorted(r.movie_id for r in store.lookup(7).collect()) == ["1", "2"]  # before bucketing
+    store.upsert(_keyed(spark, [(7, 3, "n", "2.0")]))
+    got = store.lookup(7)
+    assert sorted(r.movie_id for r in got.collect()) == ["1", "2", "3"]
+    assert store.lookup(99).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryFileIndex(1 paths)" in plan  # one bucket folder of eight
