@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference results, ignoring row order."""
+"""Comparing Spark results with the results SQL states, ignoring row order."""
 
 from __future__ import annotations
 
