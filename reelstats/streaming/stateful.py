@@ -67,21 +67,23 @@ def live_top_movies(records: DataFrame, table: SnapshotTable, checkpoint: str, n
     """
     counts = deduped_clicks(records, dedupe_delay).groupBy("movie_id").agg(F.count(F.lit(1)).alias("total_click"))
 
+    def replace_top(updated: DataFrame) -> None:
+        previous = table.read().select("movie_id", "total_click")
+        candidates = previous.unionByName(updated.select("movie_id", "total_click")).groupBy("movie_id").agg(
+            F.max("total_click").alias("total_click")
+        )
+        table.replace(top_k(candidates, totals_order(), n).select("place", "movie_id", "total_click"))
+
     def refresh(updated: DataFrame, batch_id: int) -> None:
+        # Cached so the stateful plan runs once; a batch that only advances
+        # the watermark updates no count and leaves the top n as it is.
         updated = updated.persist()
         try:
             if updated.count():
-                _refresh(updated)
+                replace_top(updated)
         finally:
             updated.unpersist()
 
-    def _refresh(updated: DataFrame) -> None:
-        previous = table.read().select("movie_id", "total_click")
-        candidates = previous.unionByName(updated.select("movie_id", "total_click")).groupBy("movie_id").agg(
-            F.max("total_click").alias("total_click")
-        )
-        table.replace(top_k(candidates, totals_order(), n).select("place", "movie_id", "total_click"))
-
     writer = counts.writeStream.outputMode("update").foreachBatch(refresh)
     return start(writer, checkpoint, trigger)
 
