@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstats import schemas, session
 from reelstats.operators import catalog as cat
 from reelstats.operators.metrics import counted
+from reelstats.sinks.console import preview
 from reelstats.sources.files import read_optional_catalog as _read_titles
 from reelstats.tables import read_table, table_path
 
@@ -73,10 +74,8 @@ def explore_catalog(spark: SparkSession, catalog_path: str, out_dir: str,
     listing of one category. Returns the category counts as written."""
     session.prepare(spark)
     catalog = spark.read.schema(schemas.MOVIE_CATALOG).parquet(catalog_path)
-    lines = cat.catalog_lines(catalog)
-    log.info("catalogue schema:\n%s", lines.schema.simpleString())
     # Ten rows reach the driver: a bounded preview, as printed by the job.
-    lines.orderBy("movie_id").show(10, truncate=False)
+    preview(cat.catalog_lines(catalog), 10, ["movie_id"])
     counts_path = f"{out_dir}/category_counts"
     listing_path = f"{out_dir}/movies_in_category"
     counts, counts_obs = counted(cat.category_counts(catalog))

@@ -210,3 +210,12 @@ def test_empty_inputs(spark, scratch):
     snap = SnapshotTable(spark, f"{scratch}/snap")
     snap.replace(stamp_rows(counts, "create_time"))
     assert snap.read().count() == 0 and snap.read().columns[-1] == "create_time"
+
+
+def test_console_preview(spark, capsys):
+    from reelstats.sinks.console import preview
+
+    head = preview(_catalog(spark), 2, ["movie_id"])
+    out = capsys.readouterr().out
+    assert "struct<movie_id:bigint,title:string,category:string>" in out and "星际 (Star)" in out
+    assert [r.movie_id for r in head.collect()] == [101, 101]
