@@ -167,3 +167,22 @@ def test_watermarked_library_counts_match_batch_on_one_batch(spark, scratch):
     got = spark.read.parquet(f"{scratch}/w").drop("window_day")
     want = windowed_click_counts(ck.normalize_clicks(read_table(spark, data_dir(), "click_log")))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_ingest_resumes_without_loss_or_duplicates(spark, scratch):
+    chunks = stored_log_chunks(spark, 4)
+    source = f"{scratch}/log"
+    write_log_files(source, chunks[:2])
+    run_to_end(stateful.ingest_clicks(stream_click_log(spark, source), f"{scratch}/clicks", f"{scratch}/ck",
+                                      trigger=None))
+    # The other files arrive while the job is stopped; the restart picks them up.
+    more = f"{scratch}/more"
+    write_log_files(more, chunks)
+    for i in (2, 3):
+        os.rename(f"{more}/chunk-{i:03d}.parquet", f"{source}/chunk-{i:03d}.parquet")
+    run_to_end(stateful.ingest_clicks(stream_click_log(spark, source), f"{scratch}/clicks", f"{scratch}/ck",
+                                      trigger=None))
+    got = spark.read.schema(schemas.CLICKS).parquet(f"{scratch}/clicks")
+    want = ck.normalize_clicks(read_table(spark, data_dir(), "click_log"))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
