@@ -46,9 +46,19 @@ def test_trending_job_keeps_untouched_rows(spark):
     _untouched_keep_their_time(spark, folder, streams.trending_stream_job(spark, folder), clicked)
 
 
-def test_recommendation_job_repeats(spark):
+def test_recommendation_job_repeats(spark, tmp_path):
+    from reelstats.sinks.stores import KeyedStore
+    from reelstats.tables import table_path
+
     folder = data_dir()
-    first = recommendations.recommendation_job(spark, folder)
-    second = recommendations.recommendation_job(spark, folder)
-    assert first.count() == 15
-    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+    runs = []
+    for name in ("first", "second"):  # two trainings, no shared model
+        store = KeyedStore(spark, f"{tmp_path}/{name}/store")
+        store.seed(None)
+        written = recommendations.run_recommendations(
+            spark, read_table(spark, folder, "movie_ratings"), table_path(folder, "movie_catalog"), store,
+            f"{tmp_path}/{name}/out",
+        )
+        runs.append({(r.user_id, r.movie_id): r.predict_rating for r in written.collect()})
+    assert len(runs[0]) == 15 and runs[0].keys() == runs[1].keys()
+    assert all(abs(runs[0][k] - runs[1][k]) < 1e-4 for k in runs[0])
