@@ -14,7 +14,8 @@ BATCH_QUERIES = [
     clicks.normalize_clicks, clicks.click_increments, clicks.category_click_totals, clicks.ingest_summary,
     windows.sliding_click_counts, windows.top_movies_per_window, windows.top_movies_per_day,
     windows.top_window_counts, leaderboard.top_movies, leaderboard.top_movies_with_titles,
-    ratings.validate_ratings, ratings.rating_matrix_summary, recommendations.attach_titles,
+    ratings.validate_ratings, ratings.rating_matrix_summary, ratings.category_rating_summary,
+    recommendations.attach_titles, clicks.unknown_clicked_movies,
     recommendations.keyed_reco_rows, recommendations.typed_reco_store,
 ]
 
@@ -29,6 +30,12 @@ def test_no_python_in_the_plan(spark, query):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+@pytest.mark.parametrize("query", BATCH_QUERIES, ids=[q.__name__ for q in BATCH_QUERIES])
+def test_no_pairwise_join(spark, query):
+    plan = _plan(query(spark, data_dir()))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, plan
+
+
 def test_heavy_hitters_run_in_arrow_batches(spark):
     plan = _plan(clicks.approx_top_movies(spark, data_dir()))
     assert "MapInPandas" in plan and "BatchEvalPython" not in plan
