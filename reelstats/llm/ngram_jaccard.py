@@ -7,10 +7,12 @@ triangle inequality at each of its levels:
    set. Rings of sizes are joined one by one, and a set within linking
    distance of the next smaller ring is replicated into it.
 2. *Regions.* Two linked sets of one ring differ in at most ``d`` shingles.
-   The shingle space is cut into ``d + 2`` slots, so at least two slots hold
-   equal parts of both sets. Each distinct part of a slot is a pivot at
-   distance 0 from the sets that hold it; those sets form its region.
-   Unrelated documents share no such part even if they quote one passage.
+   The shingle space is cut into ``d + 1 + e`` slots, so more than ``e`` slots
+   hold equal parts of both sets. Each distinct part of a slot is a pivot at
+   distance 0 from the sets that hold it; those sets form its region. Every
+   set leaves its ``e`` largest regions: the smallest one that two linked sets
+   share is never among them. What many unrelated documents quote makes just
+   such large regions.
 3. *Recursion.* Regions that touch form a cluster. Its sets are compared in
    blocks, and inside a block pivots split the sets into Voronoi cells; a set
    joins every cell whose pivot is at most twice the linking distance further
@@ -27,7 +29,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.components import connected_components
@@ -38,6 +40,7 @@ from reelstats.session import checkpoint_root
 FILTER_BITS = 1 << 25  # size of the filter that spares documents outside all clusters
 CELL = 48  # sets compared in full
 PIVOTS = 8
+_RULE = 1 << 24  # a ring's number times this, plus the regions to leave, tells how to treat a set in the ring
 _NODE_SALT = np.uint64(0x632BE59BD9B4E019)
 
 
@@ -54,9 +57,12 @@ def ngram_jaccard_join(docs: DataFrame, shingle_words: int = 3, percent: int = 9
     docs = docs.select("doc_id", "text")
     checkpoint_root(docs.sparkSession)
     members = docs.mapInArrow(_fingerprints(shingle_words), "doc_id long, n_shingles long, node long").checkpoint()
-    regions = docs.select("text").mapInArrow(_region_keys(shingle_words, percent), "region long, node long")
-    centre = F.expr("min(node) over (partition by region)")
-    touching = regions.select(F.col("node").alias("a"), centre.alias("b"))
+    regions = docs.select("text").mapInArrow(_region_keys(shingle_words, percent), "region long, node long, rule int")
+    shared = regions.withColumn("sets", F.expr("count(1) over (partition by region)")).where("sets > 1")
+    # Regions of empty slots have odd numbers and count as the largest.
+    largest = Window.partitionBy("node", "rule").orderBy(F.desc(F.col("region") % 2 != 0), F.desc("sets"), "region")
+    kept = shared.withColumn("place", F.row_number().over(largest)).where(f"place > rule % {_RULE}")
+    touching = kept.select(F.col("node").alias("a"), F.expr("min(node) over (partition by region)").alias("b"))
     clusters = connected_components(touching).checkpoint()
     links = _links_in_clusters(docs, clusters, shingle_words, percent)
     roots = connected_components(links)
@@ -152,15 +158,16 @@ class _Rings:
         reaches = ring > 0 and 100 * self.last[ring - 1] >= self.percent * size
         return [ring - 1, ring] if reaches else [ring]
 
-    def slots(self, ring: int) -> np.ndarray | None:
-        """Where the slots of a ring begin; none if linked sets of the ring are equal."""
+    def slots(self, ring: int) -> tuple[np.ndarray, int] | None:
+        """Where the slots of a ring begin, and how many regions to leave; none if linked sets of the ring are equal."""
         differ = (100 - self.percent) * self.last[ring] // self.percent
         if differ == 0:
             return None
+        spare = 1 + differ // 4
         if ring not in self.edges:
-            count = differ + 2
+            count = differ + 1 + spare
             self.edges[ring] = np.array([i * 2**64 // count for i in range(count)], np.uint64)
-        return self.edges[ring]
+        return self.edges[ring], spare
 
 
 def _region_keys(shingle_words: int, percent: int) -> Callable:
@@ -169,29 +176,32 @@ def _region_keys(shingle_words: int, percent: int) -> Callable:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rings = _Rings(percent)
         for batch in (part for whole in batches for part in slices(whole)):
-            keys, nodes, seen = [], [], set()
+            found, seen = [], set()
             for own, node in _nodes(batch.column("text"), shingle_words):
                 if len(own) == 0 or node in seen:
                     continue
                 seen.add(node)
                 sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(own ^ _NODE_SALT))))
                 for ring in rings.of(len(own)):
-                    edges = rings.slots(ring)
-                    if edges is None:
+                    slots = rings.slots(ring)
+                    if slots is None:
                         continue
+                    edges, spare = slots
                     at = np.append(np.searchsorted(own, edges), len(own))
                     slot = np.arange(len(edges), dtype=np.uint64) + np.uint64(ring << 40)
-                    key = mix(sums[at[1:]] - sums[at[:-1]] + mix(slot))
-                    filled = at[1:] > at[:-1]
-                    # Two slots agree at least. If those are empty in both sets, both have two empty slots.
-                    if len(filled) - filled.sum() < 2:
-                        key = key[filled]
-                    keys.append(key)
-                    nodes.append(np.full(len(key), node, np.int64))
-            if keys:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["region", "node"]
-                )
+                    empty = at[1:] == at[:-1]
+                    key = mix(sums[at[1:]] - sums[at[:-1]] + mix(slot)) << np.uint64(1) | empty
+                    if empty.sum() <= spare:  # leave those at once
+                        key, spare = key[~empty], spare - int(empty.sum())
+                    found.append((key, node, ring * _RULE + spare))
+            if found:
+                sizes = [len(key) for key, _, _ in found]
+                columns = [
+                    pa.array(np.concatenate([key for key, _, _ in found]).view(np.int64)),
+                    pa.array(np.repeat(np.array([node for _, node, _ in found], np.int64), sizes)),
+                    pa.array(np.repeat(np.array([rule for _, _, rule in found], np.int32), sizes)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["region", "node", "rule"])
 
     return read
 
