@@ -29,7 +29,7 @@ WIDTH = 8
 SUBWORDS = (3, 5)  # bytes
 SAMPLE = 400  # about so many training texts of each language
 LANGUAGES = 200  # the most frequent ones are learned
-PRECISION = 0.99
+PRECISION = 0.95
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
