@@ -1,7 +1,7 @@
 """Matrix-factorisation recommendations and their keyed-store encoding.
 
-Training uses Spark ML's explicit-feedback ALS. A fitted model is kept per
-session and training input so that the queries sharing it train once.
+Training uses Spark ML's explicit-feedback ALS. Every
+call trains on the ratings as they are then.
 Scores are dot products of user and movie factors; nothing filters out
 already rated movies or clips scores to the rating scale.
 """
@@ -24,18 +24,17 @@ RANK = 10
 MAX_ITER = 10
 REG_PARAM = 0.01
 SEED = 42
+BLOCKS = 10
 UNKNOWN_TITLE = "unknown"
 
-_MODELS: dict[tuple, ALSModel] = {}
-
 
 class NoTrainingRows(ValueError):
     """Raised when no rating line is usable for training."""
 
 
 def als_estimator(rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM,
-                  seed: int = SEED, blocks: int | None = None) -> ALS:
-    als = ALS(
+                  seed: int = SEED) -> ALS:
+    return ALS(
         rank=rank,
         maxIter=max_iter,
         regParam=reg_param,
@@ -49,38 +48,20 @@ def als_estimator(rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float =
         finalStorageLevel="MEMORY_AND_DISK",
         checkpointInterval=5,
     )
-    if blocks:
-        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
-    return als
-
-
-# Blocks per factor matrix. Fixed, not derived from the cluster: the block
-# layout decides the factors a seed produces, and scoring every user runs
-# FACTOR_BLOCKS x FACTOR_BLOCKS tasks, each a slice of users against a slice
-# of movies, at any scale.
-FACTOR_BLOCKS = 10
 
 
-def train_als(training: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER,
-              reg_param: float = REG_PARAM, seed: int = SEED, cache_key: str | None = None) -> ALSModel:
-    """Fit ALS on all training rows (no hold-out); reuse a model fitted before.
+def train_als(training: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM,
+              seed: int = SEED, user_blocks: int = BLOCKS, movie_blocks: int = BLOCKS) -> ALSModel:
+    """Fit ALS on all training rows (no hold-out).
 
-    ``cache_key`` names the training input (for example its path); models are
-    shared within one Spark application only.
+    The factors of users and movies are solved in that many tasks each; more
+    blocks suit more data. Together with the seed they decide the factors.
     """
-    spark = training.sparkSession
-    key = None
-    if cache_key is not None:
-        key = (spark.sparkContext.applicationId, cache_key, rank, max_iter, reg_param, seed)
-        if key in _MODELS:
-            return _MODELS[key]
-    checkpoint_root(spark)  # ALS checkpoints its factor lineage there
+    checkpoint_root(training.sparkSession)  # ALS checkpoints its factor lineage there
     if training.isEmpty():
         raise NoTrainingRows("no rating line is usable for training")
-    model = als_estimator(rank, max_iter, reg_param, seed, blocks=FACTOR_BLOCKS).fit(training)
-    if key is not None:
-        _MODELS[key] = model
-    return model
+    als = als_estimator(rank, max_iter, reg_param, seed)
+    return als.setNumUserBlocks(user_blocks).setNumItemBlocks(movie_blocks).fit(training)
 
 
 def factor_rows(model: ALSModel) -> DataFrame:

@@ -98,8 +98,9 @@ def split_records(spark: SparkSession, log_path_dir: str, out_dir: str) -> tuple
         F.lit("clicks")
     )
     path = f"{out_dir}/validated"
-    flagged.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    stored = spark.read.parquet(path)
+    flagged = flagged.withColumn("outcome", outcome)
+    flagged.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    stored = spark.read.schema(flagged.schema).parquet(path)
     quarantine = ck.quarantined(stored.where(F.col("outcome") == "quarantine"))
     clicks = ck.accepted(stored.where(F.col("outcome") == "clicks"))
     return quarantine, clicks

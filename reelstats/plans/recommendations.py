@@ -68,8 +68,8 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_of(spark: SparkSession, data_dir: str):
-    """The rating model of ``data_dir``, trained once per application."""
-    return rec.train_als(_training(spark, data_dir), cache_key=table_path(data_dir, "movie_ratings"))
+    """A rating model trained on the stored ratings as they are now."""
+    return rec.train_als(_training(spark, data_dir))
 
 
 def train_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,6 @@ def run_recommendations(
     n_users: int = 5,
     k: int = 3,
     seed: int = rec.SEED,
-    cache_key: str | None = None,
 ) -> DataFrame:
     """The training job: set aside untrainable lines, train, recommend ``k``
     movies to the ``n_users`` lowest ids, attach titles, upsert keyed rows.
@@ -169,7 +168,7 @@ def run_recommendations(
     judged = rt.with_reason(ratings)
     judged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     training = rt.training_rows(ratings)
-    model = rec.train_als(training, seed=seed, cache_key=cache_key)  # raises when no line is usable
+    model = rec.train_als(training, seed=seed)  # raises when no line is usable
     users = rt.target_users(training, n_users)
     titled = rec.attach_titles(rec.recommend_for(model, users, k), read_optional_catalog(spark, catalog_path))
     recs_path = f"{out_dir}/recommendations"
@@ -189,5 +188,4 @@ def recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store.seed(table_path(data_dir, "reco_store"))
     return run_recommendations(
         spark, read_table(spark, data_dir, "movie_ratings"), table_path(data_dir, "movie_catalog"), store, out_dir,
-        cache_key=table_path(data_dir, "movie_ratings"),
     )

@@ -11,19 +11,25 @@ the setting is required, since a machine-local folder is not shared.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 _WORK_SUBDIR = "reelstats"
+_STATE = "spark.sql.streaming.stateStore"
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Streaming state grows with the log, so it is kept on disk; batches checkpoint its changes only.
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session settings the queries rely on."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in _SETTINGS.items():
+        spark.conf.set(name, value)
     return spark
 
 
@@ -63,14 +69,10 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-        # Each batch checkpoints only the state changes, not a state snapshot.
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
-    if shuffle_partitions is None:
-        shuffle_partitions = os.cpu_count() or 8
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()

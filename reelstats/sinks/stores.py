@@ -34,8 +34,8 @@ class SnapshotTable:
     """A table replaced whole on each write."""
 
     def __init__(self, spark: SparkSession, root: str, schema=schemas.WINDOW_SNAPSHOT,
-                 retain: int | None = None):
-        self.table = VersionedTable(spark, root, retain)
+                 keep_seconds: float | None = None):
+        self.table = VersionedTable(spark, root, keep_seconds)
         self.schema = schema
 
     def replace(self, df: DataFrame) -> int:
@@ -63,29 +63,29 @@ class TotalsStore:
     location, not rewritten.
     """
 
-    def __init__(self, spark: SparkSession, root: str, retain: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, keep_seconds: float | None = None):
         self.spark = spark
-        self.table = VersionedTable(spark, root, retain)
+        self.table = VersionedTable(spark, root, keep_seconds)
 
     def seed(self, totals: DataFrame | str | None) -> None:
         """Start from stored totals (a location or a frame) and empty ledgers."""
         if self.table.version() is None:
             self.table.commit({"totals": totals, "ledger": None}, meta={"marks": {}})
 
-    def totals(self) -> DataFrame:
-        return self.table.read("totals", schemas.CLICK_TOTALS).select(
+    def totals(self, version: int | None = None) -> DataFrame:
+        return self.table.read("totals", schemas.CLICK_TOTALS, version).select(
             F.col("movie_id").cast("int").alias("movie_id"), "total_click", "update_time"
         )
 
-    def ledger(self) -> DataFrame:
-        return self.table.read("ledger", schemas.APPLIED_BATCHES)
+    def ledger(self, version: int | None = None) -> DataFrame:
+        return self.table.read("ledger", schemas.APPLIED_BATCHES, version)
 
-    def run_marks(self) -> dict[str, int]:
-        return dict(self.table.meta().get("marks", {}))
+    def run_marks(self, version: int | None = None) -> dict[str, int]:
+        return dict(self.table.meta(version).get("marks", {}))
 
-    def marks(self) -> DataFrame:
+    def marks(self, version: int | None = None) -> DataFrame:
         """The run marks as a table (one row per streaming run)."""
-        return self.spark.createDataFrame(sorted(self.run_marks().items()), schemas.RUN_MARKS)
+        return self.spark.createDataFrame(sorted(self.run_marks(version).items()), schemas.RUN_MARKS)
 
     def applied(self) -> DataFrame:
         """Every applied ``(run_id, batch_id)``, from both ledgers."""
@@ -96,32 +96,39 @@ class TotalsStore:
 
     def apply_log(self, log_lines: DataFrame) -> int:
         """Merge every not yet applied batch of an increment log; returns the version."""
-        meta = self.table.meta()
         lines = inc.distinct_lines(log_lines)
-        ledger = self.ledger()
-        marks = self.marks()
-        # A stream's batches 0..last_batch are applied: one row per run, joined
-        # on run_id with a range condition instead of listing every batch id.
-        covered = (lines["run_id"] == marks["run_id"]) & (lines["batch_id"] <= marks["last_batch"])
-        fresh = inc.unapplied(lines, ledger).join(marks, covered, "left_anti").persist()
-        try:
-            new_totals = inc.merge_totals(self.totals(), inc.per_movie(fresh))
-            new_ledger = ledger.unionByName(inc.batches_of(fresh))
-            return self.table.commit({"totals": new_totals, "ledger": new_ledger}, meta=meta)
-        finally:
-            fresh.unpersist()
+
+        def merge(version: int | None) -> int:
+            ledger, marks = self.ledger(version), self.marks(version)
+            # A stream's batches 0..last_batch are applied: one row per run, joined
+            # on run_id with a range condition instead of listing every batch id.
+            covered = (lines["run_id"] == marks["run_id"]) & (lines["batch_id"] <= marks["last_batch"])
+            fresh = inc.unapplied(lines, ledger).join(marks, covered, "left_anti").persist()
+            try:
+                new_totals = inc.merge_totals(self.totals(version), inc.per_movie(fresh))
+                new_ledger = ledger.unionByName(inc.batches_of(fresh))
+                return self.table.commit(
+                    {"totals": new_totals, "ledger": new_ledger}, after=version, meta=self.table.meta(version)
+                )
+            finally:
+                fresh.unpersist()
+
+        return self.table.update(merge)
 
     def apply_batch(self, run_id: str, batch_id: int, increments: DataFrame) -> bool:
         """Add one micro-batch's per-movie increments once; False if already applied."""
-        parts = self.table.parts()
-        marks = dict((parts.get("_meta") or {}).get("marks", {}))
-        if marks.get(run_id, -1) >= batch_id:
-            log.info("batch %s/%s already applied; skipped", run_id, batch_id)
-            return False
-        new_totals = inc.merge_totals(self.totals(), increments)
-        marks[run_id] = int(batch_id)
-        self.table.commit({"totals": new_totals, "ledger": parts.get("ledger")}, meta={"marks": marks})
-        return True
+
+        def merge(version: int | None) -> bool:
+            marks = self.run_marks(version)
+            if marks.get(run_id, -1) >= batch_id:
+                log.info("batch %s/%s already applied; skipped", run_id, batch_id)
+                return False
+            new_totals = inc.merge_totals(self.totals(version), increments)
+            parts = {"totals": new_totals, "ledger": self.table.parts(version).get("ledger")}
+            self.table.commit(parts, after=version, meta={"marks": marks | {run_id: int(batch_id)}})
+            return True
+
+        return self.table.update(merge)
 
 
 class KeyedStore:
@@ -131,7 +138,8 @@ class KeyedStore:
     a bucket). An upsert rewrites only the buckets its new rows fall in; the
     commit maps every bucket to its folder, carrying untouched buckets over
     from the previous version by reference. A store seeded from an
-    unbucketed table is bucketed by its first upsert.
+    unbucketed table is bucketed by its first upsert. The number of buckets is
+    saved with the store; ``buckets`` sets it for a new one.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
@@ -139,8 +147,8 @@ class KeyedStore:
         self.table = VersionedTable(spark, root)
         self.buckets = buckets
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
+    def _buckets(self, version: int | None) -> int:
+        return self.table.meta(version).get("buckets", self.buckets) if version is not None else self.buckets
 
     def seed(self, rows: DataFrame | str | None) -> None:
         if self.table.version() is None:
@@ -151,11 +159,12 @@ class KeyedStore:
 
     def lookup(self, user_id: int | str) -> DataFrame:
         """Every stored row of one user, reading only that user's bucket."""
-        layout = self.table.parts().get("data")
+        version = self.table.version()
+        layout = self.table.parts(version).get("data")
         if not isinstance(layout, dict):
             return lookup(self.read(), user_id)
         bucket = self.spark.range(1).select(
-            F.pmod(F.xxhash64(F.lit(str(user_id))), F.lit(self.buckets)).alias("b")
+            F.pmod(F.xxhash64(F.lit(str(user_id))), F.lit(self._buckets(version))).alias("b")
         ).first().b
         path = layout.get(str(bucket))
         if path is None:
@@ -168,29 +177,34 @@ class KeyedStore:
         With ``key="user_id"`` each new user's whole stored list is replaced;
         other keys and users survive either way.
         """
-        layout = self.table.parts().get("data")
-        new = new.select(*STORE_COLUMNS).withColumn("bucket", self._bucket()).persist()
-        try:
+        new = new.select(*STORE_COLUMNS).persist()
+
+        def merge(version: int | None) -> int:
+            buckets = self._buckets(version)
+            bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+            layout = self.table.parts(version).get("data") if version is not None else None
             if isinstance(layout, dict):
                 # At most `buckets` small integers reach the driver.
-                touched = sorted(r.bucket for r in new.select("bucket").distinct().collect())
-                stored_paths = [layout[str(b)] for b in touched if str(b) in layout]
+                touched = sorted(r.bucket for r in new.select(bucket.alias("bucket")).distinct().collect())
+                paths = [layout[str(b)] for b in touched if str(b) in layout]
                 stored = (
-                    self.spark.read.schema(schemas.RECO_STORE).parquet(*stored_paths)
-                    if stored_paths else self.spark.createDataFrame([], schemas.RECO_STORE)
+                    self.spark.read.schema(schemas.RECO_STORE).parquet(*paths)
+                    if paths else self.spark.createDataFrame([], schemas.RECO_STORE)
                 )
-                kept = dict(layout)
             else:
-                stored, kept = self.read(), {}
-            merged = upsert_by_key(stored, new.drop("bucket"), key).withColumn("bucket", self._bucket())
-            version, path = self.table.new_location("data")
+                stored = self.table.read("data", schemas.RECO_STORE, version).select(*STORE_COLUMNS)
+            merged = upsert_by_key(stored, new, key).withColumn("bucket", bucket)
+            path = self.table.new_folder("data")
             # Sorted by user within each bucket, so Parquet statistics let a
             # lookup skip the row groups of other users.
             (
                 merged.repartition("bucket").sortWithinPartitions("user_id", "row_key")
                 .write.mode("errorifexists").partitionBy("bucket").parquet(path)
             )
-            kept.update(self.table.subfolders(path))
-            return self.table.commit({"data": kept}, version=version)
+            kept = (layout if isinstance(layout, dict) else {}) | self.table.subfolders(path)
+            return self.table.commit({"data": kept}, after=version, meta={"buckets": buckets})
+
+        try:
+            return self.table.update(merge)
         finally:
             new.unpersist()

@@ -14,7 +14,7 @@ from reelstats import schemas
 log = logging.getLogger(__name__)
 
 # Error conditions that mean "the catalogue is not there" rather than "broken".
-_MISSING_CONDITIONS = ("PATH_NOT_FOUND", "UNRESOLVED_COLUMN", "UNABLE_TO_INFER_SCHEMA")
+_MISSING_CONDITIONS = ("PATH_NOT_FOUND", "UNRESOLVED_COLUMN")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -1,11 +1,9 @@
 """Pieces shared by the click-stream jobs.
 
-Redelivered copies are identical records, including their ingest time, so
-de-duplication keys on ``(seq_no, ingest_time)`` under a watermark on the
-ingest time: a copy either meets the original's state or is older than the
-watermark and dropped as late, and the state of old records is evicted.
-Ingest time never falls as the sequence number rises, so an original
-record is never behind the watermark of the files read before it.
+A redelivered copy repeats its original's ``seq_no``. Files may arrive in any
+order and any time after their records were logged, so no watermark bounds the
+de-duplication: the state store keeps every sequence number seen, on disk
+(RocksDB), and no click is ever dropped as late.
 """
 
 from __future__ import annotations
@@ -21,8 +19,6 @@ from reelstats.functions import parse_click_time, parse_movie_id
 
 log = logging.getLogger(__name__)
 
-DEDUPE_DELAY = "1 hour"
-
 
 def run_id_for(checkpoint: str) -> str:
     """A run id that is stable across restarts of one checkpoint and differs
@@ -40,13 +36,9 @@ def typed_stream(records: DataFrame) -> DataFrame:
     ).where(F.col("movie_id").isNotNull())
 
 
-def deduped_clicks(records: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def deduped_clicks(records: DataFrame) -> DataFrame:
     """Typed clicks with redelivered copies removed across micro-batches."""
-    return (
-        typed_stream(records)
-        .withWatermark("ingest_time", delay)
-        .dropDuplicates(["seq_no", "ingest_time"])
-    )
+    return typed_stream(records).dropDuplicates(["seq_no"])
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None) -> StreamingQuery:

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from reelstats.sinks.stores import TotalsStore
-from reelstats.sources.streams import stream_click_log
+from reelstats.sources.streams import MAX_FILES, stream_click_log
 from reelstats.streaming import trending
 from reelstats.streaming.common import run_to_end
 
 
 def run_totals_once(spark: SparkSession, source: str, store: TotalsStore, checkpoint: str,
-                    max_files_per_trigger: int = 1, glob: str | None = None) -> None:
+                    max_files_per_trigger: int = MAX_FILES) -> None:
     """Process every log file available now into ``store``, then stop."""
-    records = stream_click_log(spark, source, max_files_per_trigger=max_files_per_trigger, glob=glob)
+    records = stream_click_log(spark, source, max_files_per_trigger=max_files_per_trigger)
     run_to_end(trending.trending_job(spark, records, None, store, checkpoint, trigger=None))

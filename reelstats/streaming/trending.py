@@ -5,8 +5,8 @@ executors) replaces the window snapshot with that batch's sliding-window
 counts and adds the batch's per-movie clicks to the totals store. The store
 records ``(run_id, batch_id)`` in the same commit as the new totals, so a
 batch replayed after a failure or restart adds nothing; a failed write
-raises and fails the query rather than losing the batch. Batches without
-records (run by Spark only to advance the watermark) change nothing.
+raises and fails the query rather than losing the batch. A
+batch without valid clicks leaves an empty snapshot.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstats.operators.clicks import click_increments
 from reelstats.operators.windows import SLIDING_SIZE, SLIDING_SLIDE, windowed_click_counts
 from reelstats.sinks.stores import SnapshotTable, TotalsStore, stamp_rows
-from reelstats.streaming.common import DEDUPE_DELAY, deduped_clicks, run_id_for, start
+from reelstats.streaming.common import deduped_clicks, run_id_for, start
 
 log = logging.getLogger(__name__)
 
@@ -33,14 +33,13 @@ def trending_job(
     trigger: str | None = "5 seconds",
     size: str = SLIDING_SIZE,
     slide: str = SLIDING_SLIDE,
-    dedupe_delay: str = DEDUPE_DELAY,
 ) -> StreamingQuery:
     """Start the job over a stream of raw click records.
 
     ``snapshot`` or ``totals`` may be None to run only the other half.
     """
     run_id = run_id_for(checkpoint)
-    clicks = deduped_clicks(records, dedupe_delay).select("seq_no", "movie_id", "event_time")
+    clicks = deduped_clicks(records).select("seq_no", "movie_id", "event_time")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # Cached once: the snapshot and the totals both read the batch, and
@@ -48,10 +47,6 @@ def trending_job(
         batch = batch.persist()
         try:
             rows = batch.count()
-            # The watermark makes Spark run batches without new records; they
-            # carry no clicks and must neither empty the snapshot nor log a batch.
-            if rows == 0:
-                return
             if snapshot is not None:
                 snapshot.replace(stamp_rows(windowed_click_counts(batch, size, slide), "create_time"))
             if totals is not None:

@@ -16,9 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.functions import window_text
 from reelstats.operators.windows import SLIDING_SIZE, SLIDING_SLIDE
+from reelstats.sinks.versioned import VersionedTable
 from reelstats.streaming.common import start, typed_stream
 
 WATERMARK_DELAY = "10 seconds"
+WINDOWS = "movie_id int, click_count long, window_start string, window_end string"
 
 
 def watermarked_counts(records: DataFrame, delay: str = WATERMARK_DELAY, size: str = SLIDING_SIZE,
@@ -55,52 +57,46 @@ def closed_window_counts(records: DataFrame, sink: str, checkpoint: str, trigger
     return start(writer, checkpoint, trigger)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def upsert_windows(spark: SparkSession, root: str, changed: DataFrame) -> None:
-    """Replace stored rows of the changed ``(movie_id, window_start)`` keys.
-
-    The table is partitioned by the window's day; only the days a batch
-    touches are rewritten (dynamic partition overwrite), and the partitions
-    read are pruned to those days at run time. The merged rows are
-    checkpointed first so the write does not read the folder it replaces.
-    """
-    keys = ["movie_id", "window_start"]
-    changed = changed.withColumn("window_day", F.substring("window_start", 1, 10))
-    if _exists(spark, root):
-        stored = spark.read.parquet(root)
-        touched = changed.select("window_day").distinct()
-        kept = stored.join(touched, "window_day", "left_semi").join(changed.select(*keys), keys, "left_anti")
-        changed = kept.unionByName(changed).checkpoint(eager=True)
-    (
-        changed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("window_day")
-        .parquet(root)
-    )
+class WindowStore:
+    """Window counts by day; an upsert rewrites the days it touches and publishes them in one commit."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.table = VersionedTable(spark, root)
+
+    def read(self) -> DataFrame:
+        return self.table.read("data", WINDOWS)
+
+    def upsert(self, changed: DataFrame) -> int:
+        """Replace the stored rows of the changed ``(movie_id, window_start)`` keys."""
+        changed = changed.withColumn("window_day", F.substring("window_start", 1, 10))
+        days = [row["window_day"] for row in changed.select("window_day").distinct().collect()]
+
+        def merge(version: int | None) -> int:
+            folders = self.table.parts(version).get("data") or {} if version is not None else {}
+            merged = changed
+            if paths := [folders[day] for day in days if day in folders]:
+                stored = self.spark.read.schema(WINDOWS).parquet(*paths)
+                kept = stored.join(changed.select("movie_id", "window_start"), ["movie_id", "window_start"], "left_anti")
+                merged = kept.withColumn("window_day", F.substring("window_start", 1, 10)).unionByName(changed)
+            path = self.table.new_folder("data")
+            merged.write.partitionBy("window_day").parquet(path)
+            return self.table.commit({"data": folders | self.table.subfolders(path)}, after=version)
+
+        return self.table.update(merge)
 
 
 def upserted_window_counts(records: DataFrame, root: str, checkpoint: str, trigger: str | None = "5 seconds",
                            delay: str = WATERMARK_DELAY, size: str = SLIDING_SIZE,
                            slide: str = SLIDING_SLIDE) -> StreamingQuery:
     """Update mode: every batch's changed window counts upserted into ``root``."""
-    spark = records.sparkSession
+    store = WindowStore(records.sparkSession, root)
     counts = watermarked_counts(records, delay, size, slide)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not _exists(spark, root):
-            upsert_windows(spark, root, batch)  # nothing to merge: one pass
-            return
-        # A merge reads the batch twice: cache it so the stateful plan runs
-        # once. Batches that only advance the watermark change no count.
-        batch = batch.persist()
+        batch = batch.persist()  # read twice: the stateful plan runs once
         try:
-            if batch.count():
-                upsert_windows(spark, root, batch)
+            store.upsert(batch)
         finally:
             batch.unpersist()
 

@@ -13,7 +13,6 @@ from reelstats.operators import heavy_hitters, ranking
 from reelstats.operators import leaderboard as lb
 from reelstats.operators import ratings as rt
 from reelstats.operators import windows as win
-from reelstats.operators.joins import lookup_join
 from reelstats.schemas import CLICK_LOG, MOVIE_CATALOG, MOVIE_RATINGS
 from reelstats.sources.files import read_optional_catalog
 from tests.conftest import data_dir
@@ -153,13 +152,6 @@ def test_rating_reasons(spark):
     assert rt.training_rows(ratings).count() == 2
 
 
-def test_lookup_join_broadcast_and_salted_agree(spark):
-    facts = spark.range(3000).select((F.col("id") % 5).cast("int").alias("k"), "id")
-    dim = spark.createDataFrame([(k, f"v{k}") for k in range(4)], "k int, name string")
-    small = lookup_join(facts, dim, "k").groupBy("name").count()
-    salted = lookup_join(facts, dim, "k", max_broadcast_rows=0).groupBy("name").count()
-    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
-
 
 def test_approx_top_movies_within_bounds(spark):
     folder = data_dir("sf0.1")

@@ -11,7 +11,7 @@ from reelstats.operators import ratings as rt
 from reelstats.operators import recommend as rec
 from reelstats.plans import recommendations as plans
 from reelstats.sinks.stores import KeyedStore
-from reelstats.tables import read_table, table_path
+from reelstats.tables import read_table
 from tests.conftest import data_dir
 
 
@@ -22,7 +22,7 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def model(training):
-    return rec.train_als(training, cache_key="tests:sf0.01")
+    return rec.train_als(training)
 
 
 def _factors(df):
@@ -89,7 +89,6 @@ def test_job_without_catalogue_titles_unknown(spark, scratch):
     store.seed(None)
     written = plans.run_recommendations(
         spark, read_table(spark, folder, "movie_ratings"), f"{scratch}/no-catalogue", store, f"{scratch}/out",
-        cache_key=table_path(folder, "movie_ratings"),
     )
     rows = written.collect()
     assert len(rows) == 15 and {r.movie_title for r in rows} == {"unknown"}
@@ -105,3 +104,12 @@ def test_keyed_text_of_scores(spark):
                                  "user_id int, movie_id int, movie_title string, predict_rating float")
     got = sorted(tuple(r) for r in rec.keyed_rows(recs).collect())
     assert got == [("70_1", "70", "1", "u", "4.0"), ("7_100", "7", "100", "t", "4.1")]
+
+
+def test_rewritten_ratings_change_the_model(spark, scratch):
+    # Made-up ratings: first four users, then nine.
+    for users in (4, 9):
+        rows = [(u, m, float(1 + (u * m) % 5), 0) for u in range(1, users + 1) for m in range(1, 6)]
+        ratings = spark.createDataFrame(rows, schemas.TABLES["movie_ratings"])
+        ratings.write.mode("overwrite").parquet(f"{scratch}/movie_ratings.parquet")
+        assert plans.train_rating_model(spark, scratch).where("kind = 'user'").count() == users

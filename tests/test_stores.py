@@ -130,20 +130,57 @@ def test_log_merge_respects_stream_marks(spark, scratch):
     assert store.totals().first().total_click == 10
 
 
-def test_writer_keeps_only_its_recent_versions(spark, scratch):
-    store = TotalsStore(spark, f"{scratch}/totals", retain=2)
+def test_replaced_versions_are_removed_and_older_objects_go_on(spark, scratch):
+    root = f"{scratch}/totals"
+    store = TotalsStore(spark, root, keep_seconds=0)
     store.seed(spark.createDataFrame([(1, 1, None)], schemas.CLICK_TOTALS))
+    early_reader, early_writer = TotalsStore(spark, root), TotalsStore(spark, root)
+    assert early_reader.totals().first().total_click == 1
     store.apply_log(_log(spark, [("r", 0, 1, 1)]))  # ledger written here, carried later
     inc = spark.createDataFrame([(1, 1)], "movie_id int, increment long")
-    for batch in range(5):
+    for batch in range(4):
         store.apply_batch("s", batch, inc)
-    folders = sorted(n for n in os.listdir(f"{scratch}/totals") if n.startswith("v"))
-    # The last two versions, plus the one whose ledger the latest still uses.
-    assert folders == ["v00000001", "v00000005", "v00000006"]
+    assert len([n for n in os.listdir(f"{root}/_commits") if n.isdigit()]) == 1
+    assert len(os.listdir(f"{root}/data")) == 2  # the totals, and the ledger carried over from an older version
+    assert early_reader.totals().first().total_click == 6
+    early_writer.apply_batch("t", 0, inc)
     assert store.totals().first().total_click == 7
     assert sorted(tuple(r) for r in store.applied().collect())[:1] == [("r", 0)]
-    # A fresh reader finds the latest version.
-    assert TotalsStore(spark, f"{scratch}/totals").totals().first().total_click == 7
+
+
+def _interrupt(store, other_write):
+    """Make another writer commit between this store's first read and its commit."""
+    commit, calls = store.table.commit, []
+
+    def late(*args, **kwargs):
+        if not calls:
+            calls.append(other_write())
+        return commit(*args, **kwargs)
+
+    store.table.commit = late
+
+
+def test_two_writers_lose_no_batch(spark, scratch):
+    one, two = (TotalsStore(spark, f"{scratch}/totals") for _ in range(2))
+    one.seed(None)
+    inc = spark.createDataFrame([(7, 2)], "movie_id int, increment long")
+    _interrupt(one, lambda: two.apply_batch("b", 0, inc))
+    one.apply_batch("a", 0, inc)
+    assert one.totals().first().total_click == 4 and one.run_marks() == {"a": 0, "b": 0}
+    merging = TotalsStore(spark, f"{scratch}/totals")
+    _interrupt(merging, lambda: two.apply_batch("b", 1, inc))
+    merging.apply_log(_log(spark, [("r", 0, 7, 1)]))
+    assert merging.totals().first().total_click == 7 and merging.run_marks() == {"a": 0, "b": 1}
+
+
+def test_two_keyed_writers_and_a_reopened_store(spark, scratch):
+    one, two = (KeyedStore(spark, f"{scratch}/store", buckets=8) for _ in range(2))
+    one.seed(None)
+    _interrupt(one, lambda: two.upsert(_keyed(spark, [(u, 2, "t", "1.0") for u in range(30)])))
+    one.upsert(_keyed(spark, [(u, 1, "t", "1.0") for u in range(30)]))
+    assert one.read().count() == 60
+    reopened = KeyedStore(spark, f"{scratch}/store", buckets=16)
+    assert all(reopened.lookup(u).count() == 2 for u in range(0, 30, 5))
 
 
 def test_lookup_reads_one_bucket(spark, scratch):

@@ -11,6 +11,7 @@ import pytest
 
 from reelstats import schemas
 from reelstats.operators import clicks as ck
+from reelstats.plans import streams
 from reelstats.sinks.stores import SnapshotTable, TotalsStore
 from reelstats.sources.streams import stream_click_log
 from reelstats.streaming import stateful, trending, watermarks
@@ -79,7 +80,7 @@ def test_trending_job_snapshot_holds_the_last_batch_only(spark, scratch):
     snap = SnapshotTable(spark, f"{scratch}/snap")
     totals = TotalsStore(spark, f"{scratch}/totals")
     totals.seed(spark.createDataFrame([(5, 100, None), (6, 1, None)], schemas.CLICK_TOTALS))
-    records = stream_click_log(spark, f"{scratch}/log")
+    records = stream_click_log(spark, f"{scratch}/log", max_files_per_trigger=1)
     run_to_end(trending.trending_job(spark, records, snap, totals, f"{scratch}/ck", trigger=None))
     assert {(r.window_start, r.click_count) for r in snap.read().collect()} == {
         ("2024-06-01 09:59:55", 1), ("2024-06-01 10:00:00", 1)
@@ -95,7 +96,7 @@ def test_failed_sink_fails_the_query(spark, scratch):
     # A snapshot whose folder is an existing file cannot be written.
     open(f"{scratch}/blocked", "w").close()
     snap = SnapshotTable(spark, f"{scratch}/blocked")
-    records = stream_click_log(spark, f"{scratch}/log")
+    records = stream_click_log(spark, f"{scratch}/log", max_files_per_trigger=1)
     with pytest.raises(Exception):
         run_to_end(trending.trending_job(spark, records, snap, totals, f"{scratch}/ck", trigger=None))
     assert totals.totals().count() == 0
@@ -116,12 +117,12 @@ def test_live_top_ten_and_stateful_totals(spark, scratch, expected_increments):
     source = f"{scratch}/log"
     write_log_files(source, stored_log_chunks(spark, 3))
     top = SnapshotTable(spark, f"{scratch}/top", stateful.TOP_SCHEMA)
-    run_to_end(stateful.live_top_movies(stream_click_log(spark, source), top, f"{scratch}/ck1", trigger=None))
+    run_to_end(stateful.live_top_movies(stream_click_log(spark, source, max_files_per_trigger=1), top, f"{scratch}/ck1", trigger=None))
     want = sorted(expected_increments.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     got = [(r.movie_id, r.total_click) for r in top.read().orderBy("place").collect()]
     assert got == want
     counts = SnapshotTable(spark, f"{scratch}/counts", stateful.COUNTS_SCHEMA)
-    run_to_end(stateful.stateful_click_totals(stream_click_log(spark, source), counts, f"{scratch}/ck2",
+    run_to_end(stateful.stateful_click_totals(stream_click_log(spark, source, max_files_per_trigger=1), counts, f"{scratch}/ck2",
                                               trigger=None))
     assert {r.movie_id: r.increment for r in counts.read().collect()} == expected_increments
 
@@ -161,7 +162,7 @@ def test_watermark_drops_late_clicks_in_update_mode(spark, scratch):
 def test_watermarked_library_counts_match_batch_on_one_batch(spark, scratch):
     source = f"{scratch}/log"
     write_log_files(source, stored_log_chunks(spark, 1))
-    run_to_end(watermarks.upserted_window_counts(stream_click_log(spark, source), f"{scratch}/w",
+    run_to_end(watermarks.upserted_window_counts(stream_click_log(spark, source, max_files_per_trigger=1), f"{scratch}/w",
                                                  f"{scratch}/ck", trigger=None))
     from reelstats.operators.windows import windowed_click_counts
     got = spark.read.parquet(f"{scratch}/w").drop("window_day")
@@ -173,16 +174,54 @@ def test_stream_ingest_resumes_without_loss_or_duplicates(spark, scratch):
     chunks = stored_log_chunks(spark, 4)
     source = f"{scratch}/log"
     write_log_files(source, chunks[:2])
-    run_to_end(stateful.ingest_clicks(stream_click_log(spark, source), f"{scratch}/clicks", f"{scratch}/ck",
+    run_to_end(stateful.ingest_clicks(stream_click_log(spark, source, max_files_per_trigger=1), f"{scratch}/clicks", f"{scratch}/ck",
                                       trigger=None))
     # The other files arrive while the job is stopped; the restart picks them up.
     more = f"{scratch}/more"
     write_log_files(more, chunks)
     for i in (2, 3):
         os.rename(f"{more}/chunk-{i:03d}.parquet", f"{source}/chunk-{i:03d}.parquet")
-    run_to_end(stateful.ingest_clicks(stream_click_log(spark, source), f"{scratch}/clicks", f"{scratch}/ck",
+    run_to_end(stateful.ingest_clicks(stream_click_log(spark, source, max_files_per_trigger=1), f"{scratch}/clicks", f"{scratch}/ck",
                                       trigger=None))
     got = spark.read.schema(schemas.CLICKS).parquet(f"{scratch}/clicks")
     want = ck.normalize_clicks(read_table(spark, data_dir(), "click_log"))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("parts", [3, 7])
+def test_totals_do_not_depend_on_arrival_order(spark, scratch, expected_increments, parts):
+    chunks = stored_log_chunks(spark, parts)
+    write_log_files(f"{scratch}/log", [*chunks[1::2], *chunks[0::2]])
+    store = TotalsStore(spark, f"{scratch}/totals")
+    store.seed(None)
+    run_totals_once(spark, f"{scratch}/log", store, f"{scratch}/ck", max_files_per_trigger=1)
+    assert {r.movie_id: r.total_click for r in store.totals().collect()} == expected_increments
+
+
+def test_queries_read_a_log_kept_as_a_folder(spark, scratch, expected_increments):
+    write_log_files(f"{scratch}/click_log.parquet", stored_log_chunks(spark, 4))
+    got = {r.movie_id: r.total_click for r in streams.running_totals(spark, scratch).collect()}
+    assert got == expected_increments
+    assert streams.stream_clicks(spark, scratch).count() == sum(expected_increments.values())
+    assert streams.watermarked_window_upserts(spark, scratch).count() > 0
+
+
+def test_a_last_batch_of_bad_ids_leaves_an_empty_snapshot(spark, scratch):
+    # Made-up clicks: the second file has no valid movie id.
+    ts = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    write_log_files(f"{scratch}/log", [[(1, ts, "5", "2024/6/1 0:00")], [(2, ts, "n/a", "2024/6/1 0:00")]])
+    snapshot = SnapshotTable(spark, f"{scratch}/snapshot")
+    records = stream_click_log(spark, f"{scratch}/log", max_files_per_trigger=1)
+    run_to_end(trending.trending_job(spark, records, snapshot, None, f"{scratch}/ck", trigger=None))
+    assert snapshot.read().count() == 0
+
+
+def test_window_upserts_start_without_readable_times(spark, scratch):
+    # Made-up clicks: no time of the first file can be read.
+    ts = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    write_log_files(f"{scratch}/log", [[(1, ts, "5", "junk")], [(2, ts, "5", "2024/6/1 0:00")], [(3, ts, "5", "2024/6/1 0:00")]])
+    records = stream_click_log(spark, f"{scratch}/log", max_files_per_trigger=1)
+    run_to_end(watermarks.upserted_window_counts(records, f"{scratch}/windows", f"{scratch}/ck", trigger=None))
+    rows = watermarks.WindowStore(spark, f"{scratch}/windows").read().collect()
+    assert [r.click_count for r in rows] == [2, 2]
