@@ -32,7 +32,7 @@ from reelstats.llm.words import slices
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How this family of tokenizers cuts a text before encoding the parts on their own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED = 400_000  # encoded strings that a Python worker remembers
+CACHED = 1_200_000  # encoded strings that a Python worker remembers (some 300 MB)
 
 # A space after anything but white space always starts a new part.
 _SAFE_CUT = re.compile(r"(?<=\S) ")
@@ -124,19 +124,23 @@ class PrefixEncoding:
         begin = len(self.data)
         self.data += more
         self.last += [_START] * len(more)
-        for start in range(max(0, begin + 1 - self.vocabulary.longest), len(self.data)):
-            self._extend(start)
-
-    def _extend(self, start: int) -> None:
-        """Find the prefixes whose last token begins at ``start``."""
-        data, last, beginnings = self.data, self.last, self.vocabulary.beginnings
-        follows = self.vocabulary.after(last[start])
-        for end in range(start + 1, len(data) + 1):
-            token = beginnings.get(data[start:end])
-            if token is None:
-                return
-            if token >= 0 and last[end] == _START and follows[token]:
-                last[end] = token
+        self._extend(range(max(0, begin + 1 - self.vocabulary.longest), len(self.data)))
+
+    def _extend(self, starts: range) -> None:
+        """Find the prefixes whose last token begins in ``starts``."""
+        data, last, size = self.data, self.last, len(self.data) + 1
+        token_at, after = self.vocabulary.beginnings.get, self.vocabulary.after
+        for start in starts:
+            follows = None
+            for end in range(start + 1, size):
+                token = token_at(data[start:end])
+                if token is None:
+                    break
+                if token >= 0 and last[end] == _START:
+                    if follows is None:
+                        follows = after(last[start])
+                    if follows[token]:
+                        last[end] = token
 
     def replace(self, start: int, stop: int, new: bytes) -> int:
         """Put ``new`` in place of the bytes from ``start`` to ``stop``; returns how many bytes were encoded again."""
@@ -149,7 +153,7 @@ class PrefixEncoding:
             if agreeing >= longest:
                 self.last[at:] = old[at - shift :]
                 return at - start
-            self._extend(at)
+            self._extend(range(at, at + 1))
         return len(self.data) - start
 
     def tokens(self) -> list[int]:
