@@ -1,52 +1,17 @@
-"""Approximate most-clicked movies in bounded memory (Misra-Gries summaries).
+"""Approximate most-clicked movies in bounded memory.
 
-Each task keeps at most ``capacity`` counters while it reads its clicks, so
-its memory does not grow with the number of movies. Summaries of different
-tasks are mergeable: summing them gives, per movie, an undercount of at most
-``N / (capacity + 1)`` for ``N`` clicks in total. The merged table holds at
-most ``capacity`` rows per task, and the top ``n`` are read from it.
+Spark's frequent-items sketch keeps at most ``tracked`` movies per task and
+merges the sketches, so memory does not grow with the number of movies. With
+10,000 tracked movies, a count is off by less than a thousandth of all clicks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.ranking import top_k
-
-DEFAULT_CAPACITY = 2000
-
-
-def _summarize(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["movie_id"].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame(
-            {"movie_id": counters.index.astype("int32"), "approx_clicks": counters.to_numpy(dtype="int64")}
-        )
-
-    return summarize
-
-
-def task_summaries(clicks: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """One bounded counter table per task: ``(movie_id, approx_clicks)``."""
-    return clicks.select("movie_id").mapInPandas(
-        _summarize(capacity), "movie_id int, approx_clicks long"
-    )
-
 
-def approx_top_movies(clicks: DataFrame, n: int = 10, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """The ``n`` movies with the largest merged counts, ties to the lower id."""
-    merged = task_summaries(clicks, capacity).groupBy("movie_id").agg(
-        F.sum("approx_clicks").cast("long").alias("approx_clicks")
-    )
-    top = top_k(merged, [F.col("approx_clicks").desc(), F.col("movie_id").asc()], n)
-    return top.select("movie_id", "approx_clicks")
+def approx_top_movies(clicks: DataFrame, n: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The ``n`` movies with the largest estimated counts; without clicks, none."""
+    top = clicks.agg(F.expr(f"approx_top_k(movie_id, {int(n)}, {int(tracked)})").alias("top"))
+    return top.selectExpr("inline(top)").toDF("movie_id", "approx_clicks")

@@ -68,3 +68,23 @@ def replayed_batches(log: DataFrame) -> DataFrame:
         .agg(F.max("_copies").alias("copies"), F.count(F.lit(1)).alias("movies"))
         .where(F.col("copies") > 1)
     )
+
+
+def audit_totals(clicked: DataFrame, log: DataFrame, stored: DataFrame) -> DataFrame:
+    """Movies whose stored total disagrees with their clicks or with the increment log.
+
+    ``clicked`` holds ``(movie_id, increment)`` counted from the clicks, ``log`` the
+    lines ``(batch_id, movie_id, increment)`` of an ingest job, where a line that a
+    replay repeated counts once, and ``stored`` entries ``(movie_id, total_click)``
+    that add up to a movie's total. A movie absent from one of them has 0 there.
+    """
+    movie, none = F.col("movie_id").cast("int").alias("movie_id"), F.lit(0).cast("long")
+    lines = log.dropDuplicates(["batch_id", "movie_id"])
+    numbers = (
+        stored.select(movie, F.col("total_click").alias("stored_total"), none.alias("log_clicks"), none.alias("logged_increments"))
+        .unionByName(clicked.select(movie, none.alias("stored_total"), F.col("increment").alias("log_clicks"), none.alias("logged_increments")))
+        .unionByName(lines.select(movie, none.alias("stored_total"), none.alias("log_clicks"), F.col("increment").alias("logged_increments")))
+    )
+    sums = numbers.groupBy("movie_id").agg(*(F.sum(c).alias(c) for c in numbers.columns[1:]))
+    wrong = (F.col("stored_total") != F.col("log_clicks")) | (F.col("stored_total") != F.col("logged_increments"))
+    return sums.where(wrong).withColumn("drift", F.col("stored_total") - F.col("log_clicks"))

@@ -43,12 +43,13 @@ def rejected(ratings: DataFrame) -> DataFrame:
     return with_reason(ratings).where(F.col("reason").isNotNull())
 
 
-def training_rows(ratings: DataFrame) -> DataFrame:
-    """Typed training rows ``(user_id int, movie_id int, rating double)``."""
+def training_rows(ratings: DataFrame, *more: str) -> DataFrame:
+    """Typed training rows ``(user_id int, movie_id int, rating double)``, with ``more`` columns as they are."""
     return ratings.where(valid_id("user_id") & valid_id("movie_id") & usable_rating()).select(
         F.col("user_id").cast("int").alias("user_id"),
         F.col("movie_id").cast("int").alias("movie_id"),
         "rating",
+        *more,
     )
 
 

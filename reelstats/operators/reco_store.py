@@ -54,3 +54,14 @@ def to_pairs(store: DataFrame) -> DataFrame:
     return typed(store).select("user_id", "movie_id").where(
         F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
     ).distinct()
+
+
+def outdated_titles(store: DataFrame, titles: DataFrame) -> DataFrame:
+    """The stored rows whose title differs from the catalogue's, with the catalogue's title.
+
+    ``titles`` holds one ``(movie_id, title)`` per movie with a title. Rows of other
+    movies keep what they have, so they are not returned.
+    """
+    current = titles.select(F.col("movie_id").cast("string").alias("movie_id"), "title")
+    changed = store.join(current, "movie_id").where(~F.col("title").eqNullSafe(F.col("movie_title")))
+    return changed.withColumn("movie_title", F.col("title")).select(*STORE_COLUMNS)

@@ -96,6 +96,28 @@ def score_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
     )
 
 
+def split_latest(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(remaining, held out)`` training rows: each user's rows with their latest time are held out.
+
+    ``ratings`` are training rows with ``rated_at``; rows without a time always remain.
+    """
+    latest = ratings.groupBy("user_id").agg(F.max("rated_at").alias("_latest"))
+    marked = ratings.join(latest, "user_id").withColumn("_held", F.coalesce(F.col("rated_at") == F.col("_latest"), F.lit(False)))
+    rows = marked.select("user_id", "movie_id", "rating", "_held")
+    return rows.where(~F.col("_held")).drop("_held"), rows.where("_held").drop("_held")
+
+
+def held_out_error(model: ALSModel, remaining: DataFrame, held: DataFrame) -> tuple[int, float | None, float | None]:
+    """Rows of ``held`` that the model can score, its error on them, and that of each movie's mean rating."""
+    means = remaining.groupBy("movie_id").agg(F.avg("rating").alias("_mean"))
+    row = model.transform(held).join(means, "movie_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("rmse"),
+        F.sqrt(F.avg(F.pow(F.col("_mean") - F.col("rating"), 2))).alias("baseline"),
+    ).first()
+    return row.n, row.rmse, row.baseline
+
+
 def top_rated(training: DataFrame, k: int = 3) -> DataFrame:
     """Each user's ``k`` highest-rated movies: a stand-in for model output.
 

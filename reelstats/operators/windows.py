@@ -10,7 +10,7 @@ Clicks without a time are in no window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import window_text
@@ -83,6 +83,23 @@ def top_movies_per_day(clicks: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("click_day", "place", "movie_id", "clicks")
 
 
+def rising_movies(clicks: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` movies of each UTC day whose clicks rose most over the day before.
+
+    Movies without a rise are left out. The comparison runs on one row per movie
+    and day, so a movie with many clicks makes no large group.
+    """
+    day = F.to_date("click_day")
+    earlier = Window.partitionBy("movie_id").orderBy("click_day")
+    follows = F.lag(day).over(earlier) == F.date_sub(day, 1)
+    daily = daily_click_counts(clicks).withColumn(
+        "previous_clicks", F.when(follows, F.lag("clicks").over(earlier)).otherwise(F.lit(0).cast("long"))
+    )
+    risen = daily.withColumn("rise", F.col("clicks") - F.col("previous_clicks")).where("rise > 0")
+    ranked = top_k_per_group(risen, ["click_day"], [F.col("rise").desc(), F.col("movie_id").asc()], n)
+    return ranked.select("click_day", "place", "movie_id", "clicks", "previous_clicks", "rise")
+
+
 def serving_windows(snapshot: DataFrame) -> DataFrame:
     """Window rows as the rank API serves them: camel case, timestamp bounds."""
     return snapshot.select(

@@ -141,7 +141,7 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate ten most clicked movies from bounded per-task summaries."""
+    """Approximate ten most clicked movies in bounded memory."""
     return heavy_hitters.approx_top_movies(clicks_of(spark, data_dir))
 
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats import session
 from reelstats.operators import increments as inc
+from reelstats.operators.clicks import click_increments
+from reelstats.plans.clicks import clicks_of
+from reelstats.plans.sql_parts import CLICKS_CTE
 from reelstats.sinks.stores import TotalsStore
 from reelstats.sinks.versioned import VersionedTable
 from reelstats.tables import read_table, table_path
@@ -30,6 +33,17 @@ SELECT CAST(coalesce(t.movie_id, a.movie_id) AS INTEGER) AS movie_id,
 FROM click_totals t FULL OUTER JOIN added a ON t.movie_id = a.movie_id"""
 
 
+AUDIT_SQL = f"""WITH {CLICKS_CTE},
+numbers AS (
+  SELECT movie_id, 0 AS stored, count(*) AS clicked, 0 AS logged FROM clicks GROUP BY movie_id
+  UNION ALL SELECT movie_id, total_click, 0, 0 FROM log_totals
+  UNION ALL SELECT movie_id, 0, 0, increment FROM (SELECT DISTINCT batch_id, movie_id, increment FROM log_increments))
+SELECT CAST(movie_id AS INTEGER) AS movie_id, CAST(sum(stored) AS BIGINT) AS stored_total,
+       CAST(sum(clicked) AS BIGINT) AS log_clicks, CAST(sum(logged) AS BIGINT) AS logged_increments,
+       CAST(sum(stored) - sum(clicked) AS BIGINT) AS drift
+FROM numbers GROUP BY movie_id HAVING sum(stored) <> sum(clicked) OR sum(stored) <> sum(logged)"""
+
+
 def replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Micro-batches whose increment lines were written more than once."""
     session.prepare(spark)
@@ -73,3 +87,10 @@ def compact_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     table = compact_log(spark, read_table(spark, data_dir, "total_increments"),
                         session.work_dir(spark, "compacted-increments"))
     return table.read("compacted")
+
+
+def totals_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies whose stored total differs from the click log or the ingest job's increments."""
+    clicked = click_increments(clicks_of(spark, data_dir))
+    log, stored = (read_table(spark, data_dir, name) for name in ("log_increments", "log_totals"))
+    return inc.audit_totals(clicked, log, stored)

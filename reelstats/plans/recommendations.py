@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from reelstats.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
+NEW_RATINGS_SINCE = 1_704_067_200  # 2024-01-01 UTC
+MODEL_SETTINGS = [(10, 0.01), (10, 0.1), (20, 0.01), (20, 0.1)]  # rank and regularisation
+
 STAND_IN_CTE = f"""{TRAINING_CTE},
 best AS (SELECT user_id, movie_id, max(rating) AS rating FROM training GROUP BY ALL),
 stand_in AS (
@@ -58,6 +62,11 @@ FROM reco_store"""
 LOOKUP_SQL = """
 SELECT user_id, movie_id, movie_title, predict_rating FROM reco_store WHERE user_id = '7'"""
 
+REFRESHED_TITLES_SQL = """
+WITH titles AS (SELECT DISTINCT CAST(movie_id AS VARCHAR) AS movie_id, title FROM movie_catalog WHERE title IS NOT NULL)
+SELECT row_key, user_id, movie_id, coalesce(title, movie_title) AS movie_title, predict_rating
+FROM reco_store LEFT JOIN titles USING (movie_id)"""
+
 OVERFULL_SQL = """
 SELECT user_id, count(*) AS stored_rows FROM reco_store GROUP BY user_id HAVING count(*) > 3"""
 
@@ -132,6 +141,15 @@ def replace_user_reco_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def refresh_reco_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after rows whose catalogue title changed, or was missing, got the current one."""
+    session.prepare(spark)
+    store = _store(spark, data_dir, "reco-store")
+    titles = read_optional_catalog(spark, table_path(data_dir, "movie_catalog"))
+    store.upsert(rs.outdated_titles(store.read(), titles))
+    return store.read()
+
+
 def typed_reco_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed store read back as typed rows."""
     session.prepare(spark)
@@ -189,3 +207,65 @@ def recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_recommendations(
         spark, read_table(spark, data_dir, "movie_ratings"), table_path(data_dir, "movie_catalog"), store, out_dir,
     )
+
+
+def refresh_recommendations(
+    spark: SparkSession, ratings: DataFrame, new_since: int, out_dir: str, k: int = 3
+) -> DataFrame:
+    """Train on all ratings, list every user's ``k`` best movies, and add the previous model's scores.
+
+    The previous model is the one trained on ratings with ``rated_at`` (epoch
+    seconds) below ``new_since``. Its score is null for a user or movie that it
+    had not seen. The lists are written to a table under ``out_dir``.
+    """
+    lists = f"{out_dir}/lists"
+    rec.recommend_all(rec.train_als(rt.training_rows(ratings)), k).write.parquet(lists)
+    recs = spark.read.parquet(lists)
+    earlier = rt.training_rows(ratings.where(F.col("rated_at") < new_since))
+    try:
+        before = rec.score_pairs(rec.train_als(earlier), recs).withColumnRenamed("prediction", "previous_rating")
+    except rec.NoTrainingRows:
+        before = spark.createDataFrame([], "user_id int, movie_id int, previous_rating float")
+    compared = f"{out_dir}/compared"
+    recs.join(before, ["user_id", "movie_id"], "left").write.parquet(compared)
+    return spark.read.parquet(compared)
+
+
+def retraining_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's top three after retraining, beside the scores of the model from before 2024."""
+    session.prepare(spark)
+    ratings = read_table(spark, data_dir, "movie_ratings")
+    return refresh_recommendations(spark, ratings, NEW_RATINGS_SINCE, session.work_dir(spark, "retraining-job"))
+
+
+def select_model(spark: SparkSession, ratings: DataFrame, out_dir: str) -> DataFrame:
+    """Compare rating models on each user's latest ratings; train and save the best on all rows.
+
+    Returns one row per setting with its error, and which one was chosen: the
+    lowest error, ties to the lower rank and then the lower regularisation. The
+    final model is saved as ``model`` under ``out_dir``.
+    """
+    split = f"{out_dir}/split"
+    for name, part in zip(("remaining", "held"), rec.split_latest(rt.training_rows(ratings, "rated_at")), strict=True):
+        part.write.parquet(f"{split}/{name}")
+    remaining, held = (spark.read.parquet(f"{split}/{name}") for name in ("remaining", "held"))
+    found = []
+    for rank, reg in MODEL_SETTINGS:
+        try:
+            model = rec.train_als(remaining, rank=rank, reg_param=reg)
+            found.append((rank, reg, *rec.held_out_error(model, remaining, held)))
+        except rec.NoTrainingRows:
+            found.append((rank, reg, 0, None, None))
+    best = min(found, key=lambda x: (math.inf if x[3] is None else x[3], x[0], x[1]))
+    final = rec.train_als(rt.training_rows(ratings), rank=best[0], reg_param=best[1])
+    final.save(f"{out_dir}/model")
+    return spark.createDataFrame(
+        [(*row, row is best) for row in found],
+        "rank int, reg_param double, test_rows long, rmse double, baseline_rmse double, chosen boolean",
+    )
+
+
+def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out error of four model settings, and the one that the final model uses."""
+    session.prepare(spark)
+    return select_model(spark, read_table(spark, data_dir, "movie_ratings"), session.work_dir(spark, "model-selection"))

@@ -14,6 +14,17 @@ SLIDING_COUNTS_SQL = windows_sql(10, 5)
 DAILY_SLIDING_COUNTS_SQL = windows_sql(2 * 86400, 86400)
 HOURLY_COUNTS_SQL = windows_sql(3600, 3600)
 
+RISING_SQL = f"""WITH {CLICKS_CTE},
+daily AS (SELECT CAST(event_time AS DATE) AS d, movie_id, count(*) AS clicks
+          FROM clicks WHERE event_time IS NOT NULL GROUP BY ALL),
+risen AS (SELECT t.d, t.movie_id, t.clicks, coalesce(y.clicks, 0) AS previous_clicks,
+                 t.clicks - coalesce(y.clicks, 0) AS rise
+          FROM daily t LEFT JOIN daily y ON y.movie_id = t.movie_id AND y.d = t.d - 1)
+SELECT strftime(d, '%Y-%m-%d') AS click_day,
+       CAST(row_number() OVER (PARTITION BY d ORDER BY rise DESC, movie_id) AS INTEGER) AS place,
+       movie_id, clicks, previous_clicks, rise
+FROM risen WHERE rise > 0 QUALIFY place <= 10"""
+
 ORDERED_WINDOWS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY click_count DESC, movie_id, window_start) AS INTEGER) AS place,
        movie_id, click_count, window_start, window_end
@@ -69,6 +80,11 @@ def top_movies_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return win.top_movies_per_day(clicks_of(spark, data_dir))
 
 
+def rising_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies of each UTC day whose clicks rose most over the day before."""
+    return win.rising_movies(clicks_of(spark, data_dir))
+
+
 def write_window_snapshot(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Replace the snapshot table at ``root`` with the sliding counts of the log."""
     counts = sliding_click_counts(spark, data_dir)

@@ -41,6 +41,19 @@ TOTAL_INCREMENTS = T.StructType([
     T.StructField("increment", T.LongType()),
 ])
 
+LOG_INCREMENTS = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("increment", T.LongType()),
+])
+
+LOG_TOTALS = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("total_click", T.LongType()),
+    T.StructField("update_time", T.TimestampType()),
+])
+
 RECO_STORE = T.StructType([
     T.StructField("row_key", T.StringType()),
     T.StructField("user_id", T.StringType()),
@@ -92,5 +105,7 @@ TABLES = {
     "click_log": CLICK_LOG,
     "click_totals": CLICK_TOTALS,
     "total_increments": TOTAL_INCREMENTS,
+    "log_increments": LOG_INCREMENTS,
+    "log_totals": LOG_TOTALS,
     "reco_store": RECO_STORE,
 }

@@ -40,6 +40,8 @@ CASES = [
     ("totals_serving_view", leaderboard.totals_serving_view, leaderboard.SERVING_SQL, None),
     ("top_movies_with_titles", leaderboard.top_movies_with_titles, leaderboard.TOP_WITH_TITLES_SQL, None),
     ("replayed_batches", increments.replayed_batches, increments.REPLAYED_SQL, None),
+    ("totals_audit", increments.totals_audit, increments.AUDIT_SQL, None),
+    ("rising_movies", windows.rising_movies, windows.RISING_SQL, None),
     ("compact_increments", increments.compact_increments, increments.COMPACT_SQL, None),
     ("accumulate_totals", increments.accumulate_totals, increments.ACCUMULATED_TOTALS_SQL,
      ["movie_id", "total_click"]),
@@ -55,6 +57,7 @@ CASES = [
     ("keyed_reco_rows", recommendations.keyed_reco_rows, recommendations.KEYED_ROWS_SQL, None),
     ("upsert_reco_store", recommendations.upsert_reco_store, recommendations.UPSERT_SQL, None),
     ("replace_user_reco_lists", recommendations.replace_user_reco_lists, recommendations.REPLACE_LISTS_SQL, None),
+    ("refresh_reco_titles", recommendations.refresh_reco_titles, recommendations.REFRESHED_TITLES_SQL, None),
     ("typed_reco_store", recommendations.typed_reco_store, recommendations.TYPED_STORE_SQL, None),
     ("lookup_recommendations", recommendations.lookup_recommendations, recommendations.LOOKUP_SQL, None),
     ("overfull_reco_users", recommendations.overfull_reco_users, recommendations.OVERFULL_SQL, None),

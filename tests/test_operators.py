@@ -158,13 +158,12 @@ def test_approx_top_movies_within_bounds(spark):
     clicks = ck.normalize_clicks(read_table(spark, folder, "click_log"))
     exact = {r.movie_id: r.increment for r in ck.click_increments(clicks).collect()}
     n = sum(exact.values())
-    approx = heavy_hitters.approx_top_movies(clicks.repartition(16), capacity=300).collect()
+    approx = heavy_hitters.approx_top_movies(clicks.repartition(16)).collect()
     assert len(approx) == 10 and len({r.movie_id for r in approx}) == 10
     tenth = sorted(exact.values(), reverse=True)[9]
     for r in approx:
-        # With 300 counters per task the undercount is at most N / 301.
-        assert 0 <= exact[r.movie_id] - r.approx_clicks <= n / 301
-        assert exact[r.movie_id] >= tenth - 2 * n / 301
+        assert abs(exact[r.movie_id] - r.approx_clicks) <= n / 1000
+        assert exact[r.movie_id] >= tenth - 2 * n / 1000
     heavy = {m for m, c in exact.items() if c > n / 10}
     assert heavy <= {r.movie_id for r in approx}
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from reelstats.plans import catalog, clicks, leaderboard, ratings, recommendations, windows
+from reelstats.plans import catalog, clicks, increments, leaderboard, ratings, recommendations, windows
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
 BATCH_QUERIES = [
     catalog.category_counts, catalog.movies_in_category, catalog.catalog_preview,
+    clicks.approx_top_movies, windows.rising_movies, increments.totals_audit,
     clicks.normalize_clicks, clicks.click_increments, clicks.category_click_totals, clicks.ingest_summary,
     windows.sliding_click_counts, windows.top_movies_per_window, windows.top_movies_per_day,
     windows.top_window_counts, leaderboard.top_movies, leaderboard.top_movies_with_titles,
@@ -36,11 +37,6 @@ def test_no_pairwise_join(spark, query):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, plan
 
 
-def test_heavy_hitters_run_in_arrow_batches(spark):
-    plan = _plan(clicks.approx_top_movies(spark, data_dir()))
-    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
-
-
 def test_click_scan_reads_only_needed_columns(spark):
     plan = _plan(clicks.click_increments(spark, data_dir()))
     assert "ReadSchema: struct<seq_no:bigint,movie_id:string,click_time:string>" in plan

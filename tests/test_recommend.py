@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from reelstats import schemas
@@ -113,3 +114,35 @@ def test_rewritten_ratings_change_the_model(spark, scratch):
         ratings = spark.createDataFrame(rows, schemas.TABLES["movie_ratings"])
         ratings.write.mode("overwrite").parquet(f"{scratch}/movie_ratings.parquet")
         assert plans.train_rating_model(spark, scratch).where("kind = 'user'").count() == users
+
+
+# Ratings made up for the tests below: user 3 and movie 30 are new in 2024.
+_OLD, _NEW = plans.NEW_RATINGS_SINCE - 10, plans.NEW_RATINGS_SINCE + 10
+_RATINGS = [
+    (1, 10, 5.0, _OLD), (1, 20, 1.0, _OLD + 1), (2, 10, 4.0, _OLD), (2, 20, 2.0, _OLD + 1),
+    (1, 30, 3.0, _NEW), (2, 30, 5.0, _NEW), (3, 10, 5.0, _NEW), (3, 20, 2.0, None), (None, 10, 3.0, _OLD),
+]
+
+
+def test_retraining_scores_what_the_previous_model_knew(spark, scratch):
+    ratings = spark.createDataFrame(_RATINGS, schemas.MOVIE_RATINGS)
+    rows = plans.refresh_recommendations(spark, ratings, plans.NEW_RATINGS_SINCE, f"{scratch}/some").collect()
+    assert {(r.user_id, r.movie_id) for r in rows} == {(u, m) for u in (1, 2, 3) for m in (10, 20, 30)}
+    for r in rows:
+        assert (r.previous_rating is None) == (r.user_id == 3 or r.movie_id == 30)
+    rows = plans.refresh_recommendations(spark, ratings, 0, f"{scratch}/none").collect()
+    assert len(rows) == 9 and all(r.previous_rating is None for r in rows)
+
+
+def test_model_selection_holds_out_latest_ratings(spark, scratch):
+    ratings = spark.createDataFrame(_RATINGS, schemas.MOVIE_RATINGS)
+    remaining, held = rec.split_latest(rt.training_rows(ratings, "rated_at"))
+    assert {(r.user_id, r.movie_id) for r in held.collect()} == {(1, 30), (2, 30), (3, 10)}
+    assert remaining.count() == 5
+    rows = plans.select_model(spark, ratings, scratch).collect()
+    # Movie 30 has no remaining rating; user 3 has one, without a time.
+    assert [(r.rank, r.reg_param, r.test_rows) for r in rows] == [(*s, 1) for s in plans.MODEL_SETTINGS]
+    assert all(abs(r.baseline_rmse - 0.5) < 1e-9 for r in rows)
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].rmse == min(r.rmse for r in rows)
+    assert ALSModel.load(f"{scratch}/model").rank == chosen[0].rank
