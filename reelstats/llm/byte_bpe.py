@@ -47,8 +47,14 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        #: Every beginning of a token, with the token's rank or -1 where it is only a beginning.
-        self.beginnings = {token[:end]: -1 for token in ranks for end in range(1, len(token))} | ranks
+        #: For each next byte, the rank of the token that it ends (-1: only a beginning), and what can follow.
+        self.tree: dict[int, list] = {}
+        for token, rank in ranks.items():
+            branches, branch = self.tree, [-1, {}]
+            for byte in token:
+                branch = branches.setdefault(byte, [-1, {}])
+                branches = branch[1]
+            branch[0] = rank
         self._halves: dict[int, tuple[int, int] | None] = {}
         self.apart: dict[int, _Neighbours] = {}
 
@@ -128,14 +134,15 @@ class PrefixEncoding:
 
     def _extend(self, starts: range) -> None:
         """Find the prefixes whose last token begins in ``starts``."""
-        data, last, size = self.data, self.last, len(self.data) + 1
-        token_at, after = self.vocabulary.beginnings.get, self.vocabulary.after
+        data, last, longest = self.data, self.last, self.vocabulary.longest
+        tree, after = self.vocabulary.tree, self.vocabulary.after
         for start in starts:
-            follows = None
-            for end in range(start + 1, size):
-                token = token_at(data[start:end])
-                if token is None:
+            follows, branches, end = None, tree, start
+            for byte in data[start : start + longest]:
+                if byte not in branches:
                     break
+                token, branches = branches[byte]
+                end += 1
                 if token >= 0 and last[end] == _START:
                     if follows is None:
                         follows = after(last[start])
