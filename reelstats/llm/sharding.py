@@ -1,30 +1,33 @@
-"""Balanced label propagation: linked documents gather in one shard, shards stay even.
-
-Documents with equal texts are linked. All of them start in even shards. In
-each round, every linked document prefers the shard that holds most of its
-group among those with room, and moves are accepted until the shard is full.
-Documents without links have no preference: at the end they fill the places
-that are left, so the row counts differ by one at most. A group larger than a
-shard fills whole shards one after the other.
-
-Copies of one text are interchangeable, so a round joins and moves counts per
-group and shard instead of documents: a group with a third of all rows is at
-most one row per shard.
+"""Even shards that keep equal texts together.
+
+Documents with equal texts form a group. A group goes into one shard wherever
+one has room for all of it; a group larger than a shard fills whole shards one
+after the other. Documents without copies fill the places that are left, so the
+row counts differ by one at most. Groups are cut only where no shard has room
+for the whole, and all cuts together are no more than there are shards.
+
+Large groups are few, however many documents there are, so they are placed
+first, the largest ones before the others. The small groups are laid along the
+free places. Those that would lie across the border of two shards are again
+few, and are placed like the large ones.
+
+Copies of one text are interchangeable, so groups are placed by their counts: a
+group with a third of all rows is one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelstats.llm.numbering import running_total
 from reelstats.llm.staging import staged
 
-ROUNDS = 4
+LARGE = 8  # a group is large from this part of a shard on
 _TEXT = ["_text", "text_crc32", "size"]  # tell texts apart: two hashes and the length
 
 
-def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = ROUNDS) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     """Put every document into one of ``shards`` shards whose row counts differ by one at most.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
@@ -44,25 +47,33 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = ROUNDS) ->
         "shard-rows",
     )
     total = rows.count()
-    capacity = [total // shards + (shard < total % shards) for shard in range(shards)]
+    room = [total // shards + (shard < total % shards) for shard in range(shards)]
     copies = rows.groupBy(*_TEXT).agg(F.count(F.lit(1)).alias("_copies"))
-    marked = rows.join(copies, _TEXT)
-    linked, single = marked.where("_copies > 1"), marked.where("_copies = 1")
-    held = _propagate(linked, capacity, rounds, total)
+    groups = staged(copies.where("_copies > 1"), "shard-groups")
+    large = F.col("_copies") > total // shards // LARGE
+    parts = _place(groups.where(large).collect(), room)
 
-    ends = F.sum("held").over(Window.partitionBy(*_TEXT).orderBy("shard"))
-    intervals = held.withColumn("_end", ends).groupBy(*_TEXT).agg(
-        F.sort_array(F.collect_list(F.struct("_end", "shard"))).alias("_ends")  # one per shard at most
-    )
-    placed = running_total(linked, _TEXT, F.col("doc_id"), "_place", total).join(intervals, _TEXT)
-    placed = placed.withColumn("shard", F.expr("filter(_ends, x -> x._end > _place)[0].shard"))
+    small = groups.where(~large).withColumn("_all", F.lit(0))
+    laid = running_total(small, ["_all"], F.struct(*_TEXT), "_first", total, F.col("_copies"))
+    last = F.col("_first") + F.col("_copies") - 1
+    laid = laid.select(*_TEXT, "_copies", _interval(F.col("_first"), room).alias("shard"), _interval(last, room).alias("_last"))
+    laid = staged(laid, "shard-laid")
+    whole = laid.where("shard = _last")
+    for row in whole.groupBy("shard").agg(F.sum("_copies").alias("held")).collect():
+        room[row["shard"]] -= row["held"]
+    parts += _place(laid.where("shard <> _last").collect(), room)
 
-    loads = dict(held.groupBy("shard").agg(F.sum("held")).collect())
-    room = [most - loads.get(shard, 0) for shard, most in enumerate(capacity)]
-    fill = running_total(single.withColumn("_all", F.lit(0)), ["_all"], F.col("doc_id"), "_place", total)
+    kinds = "_text long, text_crc32 long, size long, _ends array<struct<_end: long, shard: int>>"
+    placed = staged(docs.sparkSession.createDataFrame(parts, kinds), "shard-parts")
+    counted = running_total(rows.join(placed, _TEXT), _TEXT, F.col("doc_id"), "_place", total)
+    counted = counted.withColumn("shard", F.expr("filter(_ends, x -> x._end > _place)[0].shard"))
+    others = rows.join(placed, _TEXT, "left_anti").join(whole.select(*_TEXT, "shard"), _TEXT, "left")
+    others = staged(others, "shard-others")
+    fill = running_total(others.where("shard is null").withColumn("_all", F.lit(0)), ["_all"], F.col("doc_id"), "_place", total)
     fill = fill.withColumn("shard", _interval(F.col("_place"), room))
     columns = ["doc_id", "size", "text_crc32", "shard"]
-    return running_total(placed.select(columns).union(fill.select(columns)), ["shard"], F.col("doc_id"), "slot", total)
+    found = counted.select(columns).union(others.where("shard is not null").select(columns)).union(fill.select(columns))
+    return running_total(found, ["shard"], F.col("doc_id"), "slot", total)
 
 
 def _interval(place: Column, room: list[int]) -> Column:
@@ -71,22 +82,21 @@ def _interval(place: Column, room: list[int]) -> Column:
     return F.size(F.filter(ends, lambda end: end <= place))
 
 
-def _propagate(linked: DataFrame, capacity: list[int], rounds: int, total: int) -> DataFrame:
-    """How many documents of each text every shard holds in the end (``_TEXT``, ``shard``, ``held``)."""
-    dealt = running_total(linked.withColumn("_all", F.lit(0)), ["_all"], F.col("doc_id"), "_place", total)
-    start = dealt.groupBy(*_TEXT, F.pmod("_place", F.lit(len(capacity))).cast("int").alias("shard"))
-    held = staged(start.agg(F.count(F.lit(1)).alias("held")), "shard-start")
-    for _ in range(rounds):
-        loads = dict(held.groupBy("shard").agg(F.sum("held")).collect())
-        free = F.array(*(F.lit(max(0, most - loads.get(shard, 0))) for shard, most in enumerate(capacity)))
-        rank = F.struct("held", (-F.col("shard")).alias("minus"))
-        best = held.where(free[F.col("shard")] > 0).groupBy(*_TEXT).agg(F.max(rank).alias("_best"))
-        # A part moves only to a larger one, or to an equal one with a lower number: two parts never swap.
-        wish = held.join(best, _TEXT).where(rank < F.col("_best")).withColumn("_to", -F.col("_best.minus"))
-        queue = running_total(wish, ["_to"], F.struct(*_TEXT, "shard"), "_before", total, F.col("held"))
-        taken = F.least("held", F.greatest(free[F.col("_to")] - F.col("_before"), F.lit(0)))
-        moves = queue.withColumn("_taken", taken).where("_taken > 0")
-        changes = held.union(moves.select(*_TEXT, "shard", -F.col("_taken"))).union(moves.select(*_TEXT, "_to", "_taken"))
-        held = changes.groupBy(*_TEXT, "shard").agg(F.sum("held").alias("held")).where("held > 0")
-        held = staged(held, "shard-round")
-    return held
+def _place(groups: list[Row], room: list[int]) -> list[tuple]:
+    """Give each group the tightest shard that holds it, else whole shards until one holds the rest.
+
+    Takes the places from ``room``. Returns the groups' keys with the shards of
+    their parts and the count at which each part ends.
+    """
+    placed = []
+    for group in sorted(groups, key=lambda x: (-x["_copies"], *(x[name] for name in _TEXT))):
+        left, ends = group["_copies"], []
+        while left:
+            fitting = [shard for shard, free in enumerate(room) if free >= left]
+            shard = min(fitting, key=room.__getitem__) if fitting else room.index(max(room))
+            taken = min(left, room[shard])
+            room[shard] -= taken
+            left -= taken
+            ends.append((group["_copies"] - left, shard))
+        placed.append((*(group[name] for name in _TEXT), ends))
+    return placed

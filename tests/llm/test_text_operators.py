@@ -111,6 +111,18 @@ def test_shards_are_even_and_keep_copies_together(docs, empty, texts):
     assert balanced_shards(empty).count() == 0
 
 
+@pytest.mark.parametrize("large", [0, 400])
+def test_full_shards_hold_whole_groups(spark, large):
+    texts = ["large"] * large + [f"pair {i // 2}" for i in range(1200 - large)]  # no text is single
+    rows = balanced_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=40).collect()
+    groups = defaultdict(set)
+    for row in rows:
+        groups[texts[row.doc_id]].add(row.shard)
+    assert set(Counter(row.shard for row in rows).values()) == {30}
+    assert len(groups.pop("large", range(14))) == 14  # 400 rows need 14 shards of 30
+    assert {len(x) for x in groups.values()} == {1}
+
+
 def test_packed_pieces_hold_every_id_once(docs, empty, texts):
     path = tokenizer_path(packing.TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(path)
