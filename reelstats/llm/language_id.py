@@ -5,9 +5,16 @@ table. The rows are averaged over the whole text and a linear softmax gives
 the languages' probabilities. Table and softmax are trained by stochastic
 gradient descent in numpy on a bounded sample of each language.
 
+The softmax only compares the learned languages, so a text in another language
+can get a high score. How usual a text's subwords are in the training texts
+tells such texts apart: the table's last column holds the logarithm of each
+subword's share in the language where it is most frequent.
+
 Part of the sample is held out of the training. It sets the softmax's
-temperature, so that scores are probabilities, and the lowest score to accept:
-above it, at least ``PRECISION`` of the held-out predictions are right.
+temperature, so that scores are probabilities, and what to accept: no text with
+clearly less usual subwords than all rightly predicted held-out texts, and no
+score lower than theirs or below the one from which on ``PRECISION`` of the
+predictions are right. A score of ``PRECISION`` is always high enough.
 """
 
 from __future__ import annotations
@@ -30,6 +37,10 @@ SUBWORDS = (3, 5)  # bytes
 SAMPLE = 400  # about so many training texts of each language
 LANGUAGES = 200  # the most frequent ones are learned
 PRECISION = 0.95
+FEW = 20  # with fewer held-out texts, these limits hold:
+FEW_SCORE = 0.5
+FEW_USUAL = -11.0  # about half of the subwords are in no training text
+RARE = 1e-6  # stands for the share of a subword that no training text has
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -42,10 +53,11 @@ class LanguageModel:
     weights: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
-    least_score: float = 0.0
+    least_score: float = FEW_SCORE
+    least_usual: float = FEW_USUAL
 
     def probabilities(self, means: np.ndarray) -> np.ndarray:
-        return _softmax((means @ self.weights + self.bias) / self.temperature)
+        return _softmax((means[:, :WIDTH] @ self.weights + self.bias) / self.temperature)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -114,7 +126,7 @@ def train_language_model(docs: DataFrame, sample: int = SAMPLE, seed: int = 7) -
 def _fit(found: pa.Table, names: list[str], random: np.random.Generator) -> LanguageModel:
     model = LanguageModel(
         names or [UNKNOWN],
-        random.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32),
+        np.pad(random.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32), ((0, 0), (0, 1))),
         np.zeros((WIDTH, max(1, len(names))), np.float32),
         np.zeros(max(1, len(names)), np.float32),
     )
@@ -126,9 +138,11 @@ def _fit(found: pa.Table, names: list[str], random: np.random.Generator) -> Lang
     order = random.permutation(len(labels))
     held, train = order[: len(order) // 5], order[len(order) // 5 :]
     model.weights = random.normal(0, 0.5, model.weights.shape).astype(np.float32)
+    vectors = model.table[:, :WIDTH]
+    model.table[:, WIDTH] = _usual(rows, shares, labels, train)
 
-    def means(chosen: np.ndarray) -> np.ndarray:
-        return np.array([shares[i] @ model.table[rows[i]] for i in chosen], np.float32).reshape(len(chosen), WIDTH)
+    def means(chosen: np.ndarray, table: np.ndarray = vectors) -> np.ndarray:
+        return np.array([shares[i] @ table[rows[i]] for i in chosen], np.float32).reshape(len(chosen), table.shape[1])
 
     for epoch in range(12):
         rate = 2.0 * (1 - epoch / 12)
@@ -142,39 +156,57 @@ def _fit(found: pa.Table, names: list[str], random: np.random.Generator) -> Lang
             model.bias -= rate * error.sum(axis=0)
             for i, step in zip(batch, back, strict=True):
                 # Shares are small numbers; the factor gives frequent and rare subwords a like pace.
-                model.table[rows[i]] -= 50 * rate * shares[i][:, None] * step
+                vectors[rows[i]] -= 50 * rate * shares[i][:, None] * step
     if len(held):
-        x = means(held)
+        x = means(held, model.table)
         losses = []
         for model.temperature in np.geomspace(0.2, 5, 30):
             right = model.probabilities(x)[np.arange(len(held)), labels[held]]
             losses.append((-np.log(np.maximum(right, 1e-12)).mean(), model.temperature))
         model.temperature = float(min(losses)[1])
         scores = model.probabilities(x)
-        model.least_score = _least_score(scores.max(axis=1), scores.argmax(axis=1) == labels[held])
+        right = scores.argmax(axis=1) == labels[held]
+        if len(held) >= FEW:
+            model.least_score = _least_score(scores.max(axis=1), right)
+            model.least_usual = _least_usual(x[right, WIDTH]) if right.any() else FEW_USUAL
     return model
 
 
+def _usual(rows: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray, train: np.ndarray) -> np.ndarray:
+    """The logarithm of each subword's share in the language where it is most frequent."""
+    most = np.zeros(BUCKETS)
+    for label in np.unique(labels[train]):
+        own = train[labels[train] == label]
+        share = np.bincount(np.concatenate([rows[i] for i in own]), np.concatenate([shares[i] for i in own]), BUCKETS)
+        np.maximum(most, share / len(own), out=most)
+    return np.log(most + RARE)
+
+
 def _least_score(scores: np.ndarray, right: np.ndarray) -> float:
-    """The lowest score from which on at least ``PRECISION`` of the predictions are right."""
+    """The lowest score of a right prediction from which on at least ``PRECISION`` of them are right; 1 if there is none."""
     order = np.argsort(-scores)
-    precise = np.cumsum(right[order]) >= PRECISION * np.arange(1, len(order) + 1)
-    if precise[-1]:
-        return 0.0
-    return float(scores[order][np.flatnonzero(precise)[-1]]) if precise.any() else 1.0
+    precise = right[order] & (np.cumsum(right[order]) >= PRECISION * np.arange(1, len(order) + 1))
+    return min(PRECISION, float(scores[order][np.flatnonzero(precise)[-1]])) if precise.any() else 1.0
+
+
+def _least_usual(usual: np.ndarray) -> float:
+    """Somewhat below the lowest value, as other texts of the same languages may be lower than a sample's lowest."""
+    return float(usual.min() - (np.median(usual) - usual.min()) / 4)
 
 
 def predict_language(model: LanguageModel) -> Callable[[Column], Column]:
     """A column function from text to a struct of ``lang``, ``score`` and ``accepted``."""
 
     def predict(texts: pa.Array) -> pa.Array:
-        scores = model.probabilities(mean_embeddings(texts, model.table))
+        means = mean_embeddings(texts, model.table)
+        scores = model.probabilities(means)
         best, score = scores.argmax(axis=1), scores.max(axis=1).astype(np.float64)
         letters = np.array([bool(x and _LETTER.search(x)) for x in texts.to_pylist()], bool)
         names = np.where(letters, np.array(model.names, object)[best], UNKNOWN)
         score = np.where(letters, np.clip(score, 0, 1), 0.0)
+        accepted = letters & (score >= model.least_score) & (means[:, WIDTH] >= model.least_usual)
         return pa.StructArray.from_arrays(
-            [pa.array(names, pa.string()), pa.array(score), pa.array(letters & (score >= model.least_score))],
+            [pa.array(names, pa.string()), pa.array(score), pa.array(accepted)],
             ["lang", "score", "accepted"],
         )
 

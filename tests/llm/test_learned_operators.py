@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.llm.language_id import identify_languages
+from reelstats.llm.language_id import identify_languages, keep_identified
 from reelstats.llm.nearest import VantageTree, distances, nearest_vectors
 from reelstats.llm.quality_classifier import score_quality
 
@@ -50,6 +50,19 @@ def test_held_out_languages(docs):
     assert {row.lang_pred for row in rows if row.doc_id >= 300} == {"und"}
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark, docs):
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choices(["lla", "mpo", "quí"], k=draw.randint(1, 3)))
+    other = [(400 + i, " ".join(word() for _ in range(40)), None, None) for i in range(50)]
+    kept = {row.doc_id for row in keep_identified(docs.union(spark.createDataFrame(other, docs.schema))).collect()}
+    assert max(kept) < 300 and len(kept) > 285
+
+
+def test_few_labelled_texts_do_not_reject_the_rest(docs):
+    labelled = F.when(F.col("doc_id") < 6, F.col("lang"))
+    assert keep_identified(docs.withColumn("lang", labelled)).count() > 200
+
+
 def test_held_out_quality(docs):
     rows = score_quality(docs, docs.select("doc_id", "quality"), F.col("doc_id") % 5 != 0).join(docs, "doc_id").collect()
     assert all(row.predicted == row.quality for row in rows if row.held_out and row.doc_id < 300)
