@@ -5,7 +5,8 @@ pattern, so the lengths of the parts give the place of each match in code
 points.
 
 Strings of one character class (hexadecimal digits; letters, digits and signs
-of encoded data) are candidates. A window slides over a candidate. The counts
+of encoded data; small letters with digits; letters of both cases) are
+candidates. A window slides over a candidate. The counts
 of its characters change by one character in and one out, and with them the
 sum of ``c * log2(c)`` that gives the window's Shannon entropy. A candidate
 whose highest entropy reaches its class's limit is reported, unless it is on
@@ -63,9 +64,24 @@ CLASSES = (
         r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])[A-Za-z0-9+/_=-]{20,}",
         3.7,
     ),
+    RandomStrings(
+        "random_small",
+        r"(?<![A-Za-z0-9])(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20,}(?![A-Za-z0-9])",
+        3.5,
+    ),
+    # Joined words have as high an entropy, but hardly ever both adjoining capitals and a small letter between capitals.
+    RandomStrings(
+        "random_letters",
+        r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[A-Z]{2})(?=[A-Za-z+/_=-]*[A-Z][a-z][A-Z])[A-Za-z+/_=-]{20,}(?![A-Za-z0-9+/_=-])",
+        3.7,
+    ),
+)
+#: Strings that may look random and are no secrets: those with a stated example or a part of an address as a whole
+#: part between signs, and names with a number.
+ALLOWED = (
+    r"(?<![A-Za-z0-9])(?i:example|placeholder|dummy|https?|www)(?![A-Za-z0-9])"
+    r"|^[a-z]*(?:[A-Z][a-z]+)*+[0-9]{1,4}$|^[A-Z]+[0-9]{1,4}$"
 )
-#: Strings that may look random and are no secrets: stated examples, parts of addresses, names with a number.
-ALLOWED = r"(?i)example|placeholder|dummy|https?|www|^[a-z]+[0-9]{1,4}$"
 
 _SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
 
@@ -143,14 +159,13 @@ def random_spans(text: Column, window: int = WINDOW) -> Column:
 
 
 def _scanned(docs: DataFrame, window: int) -> DataFrame:
-    """Add ``_known`` and ``_all``, the spans of each text; no random string overlaps another span."""
+    """Add ``_known`` and ``_all``, the spans of each text; no random string overlaps a span of an earlier kind."""
     text = F.coalesce("text", F.lit(""))
     scanned = docs.withColumns({"_known": known_spans(text), "_random": random_spans(text, window)})
     apart = lambda x, others: ~F.exists(others, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
-    hex_only = F.filter("_random", lambda x: x["order"] == len(PATTERNS))
-    fresh = F.filter(
-        "_random", lambda x: apart(x, F.col("_known")) & ((x["order"] == len(PATTERNS)) | apart(x, hex_only))
-    )
+    scanned = scanned.withColumn("_random", F.filter("_random", lambda x: apart(x, F.col("_known"))))
+    earlier = lambda x: F.filter("_random", lambda y: y["order"] < x["order"])
+    fresh = F.filter("_random", lambda x: apart(x, earlier(x)))
     return scanned.withColumn("_all", F.array_sort(F.concat("_known", fresh)))
 
 

@@ -183,6 +183,19 @@ def test_random_strings_are_secrets(spark):
     assert {row.doc_id: row.spans for row in found.collect()} == {1: "random_text:4:28", 2: ""}
 
 
+def test_random_strings_of_every_class_are_secrets(spark):
+    made = {  # invented random strings
+        "key-" + "q7x2m9v4k1z8" + "w3n6b5t0r2y7p4s1h8d3": "random_small:4:36",
+        "qXvRTbNzKw" + "LmPcYdHsGfJaUeBk": "random_letters:0:26",
+        "x9Kq7fwwwB2m" + "WvR4pLs8JdYhN": "random_text:0:25",
+        "www/x9Kq7fTzB2m" + "WvR4pLs8JdYhN": "",
+        "getElementsByTagNameFromDocument": "",
+        "AbstractSingletonProxyFactory2": "",
+    }
+    found = scan_secrets(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+    assert {list(made)[row.doc_id]: row.spans for row in found.collect()} == made
+
+
 def test_likelihood_counts(docs, empty, texts):
     learn = F.col("doc_id") % 7 != 2
     counts = Counter(w for i, text in texts.items() if i % 7 != 2 for w in [*_words(text), None])
