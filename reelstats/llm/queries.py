@@ -1,4 +1,4 @@
-"""The operators applied to the stored tables ``documents``, ``labels`` and ``embeddings``.
+"""The operators applied to the stored tables ``documents``, ``pages``, ``labels`` and ``embeddings``.
 
 Each query is a function of ``(spark, data_dir)``. Tokenizer files come from
 the folder that the environment variable ``TOKENIZER_DIR`` names.
@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.byte_bpe import RANK_FILE, byte_bpe_digests
+from reelstats.llm.collocations import mine_collocations
 from reelstats.llm.language_id import identify_languages
+from reelstats.llm.main_text import extract_main_text
 from reelstats.llm.nearest import nearest_vectors
 from reelstats.llm.ngram_jaccard import ngram_jaccard_join
 from reelstats.llm.packing import TOKENIZER_FILE, pack_documents
@@ -23,6 +25,7 @@ from reelstats.llm.quality_classifier import score_quality
 from reelstats.llm.quality_rules import quality_verdicts
 from reelstats.llm.secret_scan import scan_secrets
 from reelstats.llm.sharding import balanced_shards
+from reelstats.llm.spelling_variants import group_spelling_variants
 from reelstats.llm.text_likelihood import text_likelihoods
 from reelstats.session import prepare
 from reelstats.tables import table_path
@@ -93,3 +96,18 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places of passwords, keys and random strings in every document."""
     return scan_secrets(_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return mine_collocations(_table(spark, data_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of six letters or more with the frequent word that it may be a misspelling of."""
+    return group_spelling_variants(_table(spark, data_dir, "documents"))
