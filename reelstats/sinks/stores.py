@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelstats import schemas
 from reelstats.operators import increments as inc
 from reelstats.operators.reco_store import STORE_COLUMNS, lookup, upsert_by_key
-from reelstats.sinks.versioned import VersionedTable
+from reelstats.sinks.versioned import VersionConflict, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -68,9 +68,15 @@ class TotalsStore:
         self.table = VersionedTable(spark, root, keep_seconds)
 
     def seed(self, totals: DataFrame | str | None) -> None:
-        """Start from stored totals (a location or a frame) and empty ledgers."""
+        """Start from stored totals (a location or a frame) and empty ledgers.
+
+        Does nothing if the store has started, also where several jobs start it at once.
+        """
         if self.table.version() is None:
-            self.table.commit({"totals": totals, "ledger": None}, meta={"marks": {}})
+            try:
+                self.table.commit({"totals": totals, "ledger": None}, after=None, meta={"marks": {}})
+            except VersionConflict:
+                log.info("another job started the totals")
 
     def totals(self, version: int | None = None) -> DataFrame:
         return self.table.read("totals", schemas.CLICK_TOTALS, version).select(

@@ -25,6 +25,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.option("inferSchema", True).csv(path)
 
 
+def read_export(spark: SparkSession, path: str, schema: StructType, line_end: str = "\r\n") -> DataFrame:
+    """CSV exports whose text must arrive unchanged: quotes, commas and line breaks inside fields.
+
+    Quotes in a field are doubled; an empty field is null, a quoted empty one is
+    empty text. A value that does not fit its column's type fails the import.
+    A file is read by one task, because a line break may lie inside a field.
+    """
+    return spark.read.schema(schema).csv(
+        path, header=True, multiLine=True, mode="FAILFAST", quote='"', escape='"',
+        lineSep=line_end,  # a detected line end would also replace those inside fields
+        nullValue="\0null",  # no field's text; with the default, quoted empty text would be null too
+    )
+
+
 def read_click_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A click log. A text log (CSV) is read with every column as a string and
     its sequence number and ingest time cast, so a bad id or time stays raw."""

@@ -14,12 +14,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.operators.clicks import click_increments
 from reelstats.operators.windows import SLIDING_SIZE, SLIDING_SLIDE, windowed_click_counts
 from reelstats.sinks.stores import SnapshotTable, TotalsStore, stamp_rows
-from reelstats.streaming.common import deduped_clicks, run_id_for, start
+from reelstats.streaming.common import deduped_clicks, run_id_for, run_to_end, start
 
 log = logging.getLogger(__name__)
 
@@ -56,3 +57,26 @@ def trending_job(
             batch.unpersist()
 
     return start(clicks.writeStream.foreachBatch(process), checkpoint, trigger)
+
+
+def share_of(records: DataFrame, share: int, shares: int) -> DataFrame:
+    """The records that one of several jobs reads; copies of a record go to the same job."""
+    return records.where(F.pmod("seq_no", F.lit(shares)) == share)
+
+
+def shared_totals(spark: SparkSession, shares: list[DataFrame], totals: TotalsStore, checkpoints: list[str]) -> None:
+    """Add several click streams into one totals table at the same time, until all have read what is there.
+
+    Every job has its own checkpoint and its own mark in the table. A job that
+    finds another's commit merges its batch again on top of it. If one job
+    fails, the others stop and the error is raised; all resume from their checkpoints.
+    """
+    jobs = []
+    try:
+        for records, checkpoint in zip(shares, checkpoints, strict=True):
+            jobs.append(trending_job(spark, records, None, totals, checkpoint, trigger=None))
+        for job in jobs:
+            run_to_end(job)
+    finally:
+        for job in jobs:
+            job.stop()
