@@ -19,7 +19,6 @@ predictions are right. A score of ``PRECISION`` is always high enough.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -29,13 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.arrow import by_slices
-from reelstats.llm.words import FOLD_CASE, slices, text_bytes
+from reelstats.llm.words import FOLD_CASE, text_bytes
 
 BUCKETS = 1 << 15
 WIDTH = 8
 SUBWORDS = (3, 5)  # bytes
 SAMPLE = 400  # about so many training texts of each language
-LANGUAGES = 200  # the most frequent ones are learned
+SAMPLE_TEXTS = 20_000  # of all languages together
+PIECE_BYTES = 1 << 16  # text whose subwords are looked up at once
 PRECISION = 0.95
 FEW = 20  # with fewer held-out texts, these limits hold:
 FEW_SCORE = 0.5
@@ -43,8 +43,6 @@ FEW_USUAL = -11.0  # about half of the subwords are in no training text
 RARE = 1e-6  # stands for the share of a subword that no training text has
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 @dataclass
 class LanguageModel:
@@ -65,56 +63,71 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def _subword_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The table row of each subword, text after text, and where each text's subwords start."""
+def _subword_pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The table rows of all subwords, ``PIECE_BYTES`` at a time.
+
+    Yields the piece's first text, where that text and those after it start in the
+    piece, and the rows of the subwords that start at each byte. Beyond the end of
+    its text, a subword goes on with spaces.
+    """
     data, first = text_bytes(texts)
-    codes = FOLD_CASE[data].astype(np.uint32)
-    padded = np.concatenate((codes, np.full(max(SUBWORDS), 32, np.uint32)))
-    hashed = []
-    for size in SUBWORDS:
-        rolled = np.full(len(codes), size, np.uint32)
-        for k in range(size):
-            rolled = rolled * np.uint32(0x01000193) + padded[k : k + len(codes)]
-        hashed.append(((rolled * np.uint32(0x9E3779B1)) >> np.uint32(17)).astype(np.int32))
-    return np.stack(hashed, axis=1).ravel(), first * len(SUBWORDS)
+    longest = max(SUBWORDS)
+    for low in range(0, len(data), PIECE_BYTES):
+        high = min(low + PIECE_BYTES, len(data))
+        size = high - low
+        codes = np.full(size + longest, 32, np.uint32)
+        codes[: min(high + longest, len(data)) - low] = FOLD_CASE[data[low : high + longest]]
+        text = int(np.searchsorted(first, low, side="right")) - 1
+        starts = np.concatenate(([low], first[text + 1 : int(np.searchsorted(first, high))])) - low
+        # Bytes left in its text, from each byte on.
+        left = np.repeat(first[text + 1 : text + 1 + len(starts)] - low, np.diff(starts, append=size)) - np.arange(size)
+        rows = np.empty((size, len(SUBWORDS)), np.int32)
+        for i, width in enumerate(SUBWORDS):
+            rolled = np.full(size, width, np.uint32)
+            for k in range(width):
+                rolled = rolled * np.uint32(0x01000193) + np.where(left > k, codes[k : k + size], np.uint32(32))
+            rows[:, i] = (rolled * np.uint32(0x9E3779B1)) >> np.uint32(17)
+        yield text, starts, rows
 
 
 def mean_embeddings(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     """The average embedding of each text's subwords (0 for an empty text)."""
-    rows, first = _subword_rows(texts)
-    counts = np.diff(first)
-    out = np.zeros((len(counts), table.shape[1]), np.float32)
-    if len(rows):
-        out[counts > 0] = np.add.reduceat(table[rows], first[:-1][counts > 0], axis=0)
-    return out / np.maximum(counts, 1)[:, None]
+    sums = np.zeros((len(texts), table.shape[1]))
+    for text, starts, rows in _subword_pieces(texts):
+        filled = np.diff(starts, append=len(rows)) > 0
+        both = table[rows[:, 0]]
+        for i in range(1, len(SUBWORDS)):
+            both += table[rows[:, i]]
+        sums[text : text + len(starts)][filled] += np.add.reduceat(both, starts[filled], axis=0)
+    lengths = np.diff(text_bytes(texts)[1])
+    return (sums / np.maximum(lengths * len(SUBWORDS), 1)[:, None]).astype(np.float32)
 
 
 def _subword_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's table rows with their shares: at most ``BUCKETS`` numbers, however long the text."""
-    for batch in (part for whole in batches for part in slices(whole)):
-        rows, first = _subword_rows(batch.column("text"))
-        found = [np.unique(rows[a:b], return_counts=True) for a, b in zip(first[:-1], first[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("lang"),
-                pa.array([x.astype(np.int32) for x, _ in found], pa.list_(pa.int32())),
-                pa.array([(n / max(1, n.sum())).astype(np.float32) for _, n in found], pa.list_(pa.float32())),
-            ],
-            ["lang", "rows", "shares"],
-        )
+    for batch in batches:
+        for i in range(batch.num_rows):
+            counts = np.zeros(BUCKETS, np.int64)
+            for _, _, rows in _subword_pieces(batch.column("text").slice(i, 1)):
+                counts += np.bincount(rows.ravel(), minlength=BUCKETS)
+            found = np.flatnonzero(counts)
+            shares = (counts[found] / max(1, counts.sum())).astype(np.float32)
+            columns = [batch.column("lang").slice(i, 1), pa.array([found.astype(np.int32)], pa.list_(pa.int32())),
+                       pa.array([shares], pa.list_(pa.float32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "rows", "shares"])
 
 
 def train_language_model(docs: DataFrame, sample: int = SAMPLE, seed: int = 7) -> LanguageModel:
     """Train on the texts of ``docs`` (``doc_id``, ``text``, ``lang``) that have a language.
 
-    Learns the ``LANGUAGES`` most frequent languages from about ``sample``
-    texts each, chosen by a hash of ``doc_id``.
+    Learns every language from about ``sample`` texts, chosen by a hash of
+    ``doc_id``; from fewer where ``SAMPLE_TEXTS`` in all would be exceeded.
     """
     named = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    counts = named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    chance = F.lit(0.0)
-    for row in counts:
-        chance = F.when(F.col("lang") == row["lang"], min(1.0, sample / row["count"])).otherwise(chance)
+    counts = named.groupBy("lang").count().collect()
+    each = min(sample, max(1, SAMPLE_TEXTS // max(1, len(counts))))
+    chances = [F.lit(x) for row in counts for x in (row["lang"], min(1.0, each / row["count"]))]
+    chance = F.create_map(*chances)[F.col("lang")] if chances else F.lit(0.0)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     chosen = named.where(draw < chance).select("text", "lang")
     found = chosen.mapInArrow(_subword_shares, "lang string, rows array<int>, shares array<float>").toArrow()
@@ -201,7 +214,7 @@ def predict_language(model: LanguageModel) -> Callable[[Column], Column]:
         means = mean_embeddings(texts, model.table)
         scores = model.probabilities(means)
         best, score = scores.argmax(axis=1), scores.max(axis=1).astype(np.float64)
-        letters = np.array([bool(x and _LETTER.search(x)) for x in texts.to_pylist()], bool)
+        letters = np.array([any(map(str.isalpha, x or "")) for x in texts.to_pylist()], bool)
         names = np.where(letters, np.array(model.names, object)[best], UNKNOWN)
         score = np.where(letters, np.clip(score, 0, 1), 0.0)
         accepted = letters & (score >= model.least_score) & (means[:, WIDTH] >= model.least_usual)
@@ -231,4 +244,4 @@ def identify_languages(docs: DataFrame, learn: Column, sample: int = SAMPLE) ->
 def keep_identified(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """The rows of ``docs`` whose language is recognised with enough certainty; columns stay unchanged."""
     model = train_language_model(docs, sample)
-    return docs.withColumn("_p", predict_language(model)("text")).where("_p.accepted").select(*docs.columns)
+    return docs.where(predict_language(model)("text")["accepted"])

@@ -58,10 +58,11 @@ def ngram_jaccard_join(docs: DataFrame, shingle_words: int = 3, percent: int = 9
     checkpoint_root(docs.sparkSession)
     members = docs.mapInArrow(_fingerprints(shingle_words), "doc_id long, n_shingles long, node long").checkpoint()
     regions = docs.select("text").mapInArrow(_region_keys(shingle_words, percent), "region long, node long, rule int")
-    shared = regions.withColumn("sets", F.expr("count(1) over (partition by region)")).where("sets > 1")
-    # Regions of empty slots have odd numbers and count as the largest.
+    # Regions of empty slots have odd numbers and count as the largest, also where one set alone reports them:
+    # another set may have left the same slots at once, so both must rank them alike.
+    shared = regions.withColumn("sets", F.expr("count(1) over (partition by region)")).where("sets > 1 or region % 2 != 0")
     largest = Window.partitionBy("node", "rule").orderBy(F.desc(F.col("region") % 2 != 0), F.desc("sets"), "region")
-    kept = shared.withColumn("place", F.row_number().over(largest)).where(f"place > rule % {_RULE}")
+    kept = shared.withColumn("place", F.row_number().over(largest)).where(f"place > rule % {_RULE} and sets > 1")
     touching = kept.select(F.col("node").alias("a"), F.expr("min(node) over (partition by region)").alias("b"))
     clusters = connected_components(touching).checkpoint()
     links = _links_in_clusters(docs, clusters, shingle_words, percent)

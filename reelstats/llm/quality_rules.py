@@ -133,6 +133,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 def keep_quality(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`quality_verdicts` keeps, with their columns unchanged."""
-    measured = _with_measures(docs)
-    limits = staged(fences(_with_measures(docs.select("text", "lang", "source"))), "quality-fences")
-    return _judged(measured, limits).where("_kept").select(*docs.columns)
+    # Within a struct, no column can clash with those added here.
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("_row"), "text", "lang", "source")
+    measured = staged(_with_measures(rows).drop("text"), "measured-documents")
+    return _judged(measured, staged(fences(measured), "quality-fences")).where("_kept").select("_row.*")

@@ -203,8 +203,11 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]", window: int = WINDOW)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     rest = lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
     masked = F.when(F.size("_all") > 0, F.aggregate("_all", start, step, rest)).otherwise(F.col("text"))
-    out = _scanned(docs, window).withColumn("text", masked)
+    # Within a struct, no column can clash with those that the scan adds.
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("_row"), "text")
+    out = _scanned(rows, window).withColumn("text", masked)
+    row = F.col("_row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        out = out.withColumn("n_chars", F.when(F.size("_all") > 0, length).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+        row = row.withField("n_chars", F.when(F.size("_all") > 0, length).otherwise(F.col("_row.n_chars")))
+    return out.select(row.alias("_row")).select("_row.*")

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from reelstats.llm.words import Words, read_words
 
-REMEMBERED = 2_000_000  # words that a Python worker keeps (some 60 MB)
+REMEMBERED = 500_000  # words that a Python worker keeps (some 20 MB)
 
 _workers: dict[str, SubwordEncoder] = {}  # by tokenizer file: stays in a Python worker from task to task
 
