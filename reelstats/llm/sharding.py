@@ -1,4 +1,4 @@
-"""Even shards that keep equal texts together.
+"""Even shards that keep equal texts together, and near copies where there is room.
 
 Documents with equal texts form a group. A group goes into one shard wherever
 one has room for all of it; a group larger than a shard fills whole shards one
@@ -13,20 +13,39 @@ few, and are placed like the large ones.
 
 Copies of one text are interchangeable, so groups are placed by their counts: a
 group with a third of all rows is one row.
+
+From this start, balanced label propagation moves documents without copies into
+the shards of their near copies (:mod:`reelstats.llm.label_propagation`).
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from reelstats.llm.arrow import by_slices
+from reelstats.llm.label_propagation import links_of, propagate
 from reelstats.llm.numbering import running_total
 from reelstats.llm.staging import staged
+from reelstats.llm.words import mix, read_words, shingles
 
 LARGE = 8  # a group is large from this part of a shard on
+SHINGLE_WORDS = 5
+SKETCHES = 3  # near copies share at least one of these with a chance of 1 - (1 - similarity)**3
 _TEXT = ["_text", "text_crc32", "size"]  # tell texts apart: two hashes and the length
 
 
+def _sketches(texts: pa.Array) -> pa.Array:
+    """The smallest shingle hash of each text under several orders; none without words."""
+    found = []
+    for own in shingles(read_words(texts), SHINGLE_WORDS):
+        lowest = [int(mix(own ^ np.uint64(salt)).min() ^ np.uint64(salt)) for salt in range(1, SKETCHES + 1)] if len(own) else []
+        found.append(np.array(lowest, np.uint64).view(np.int64))
+    return pa.array(found, pa.list_(pa.int64()))
+
+
 def balanced_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     """Put every document into one of ``shards`` shards whose row counts differ by one at most.
 
@@ -43,6 +62,8 @@ def balanced_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
             (F.octet_length(text) + 16).cast("long").alias("size"),
             F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
             F.xxhash64(text).alias("_text"),
+            by_slices(_sketches, "array<long>")("text").alias("sketches"),
+            F.monotonically_increasing_id().alias("row"),
         ),
         "shard-rows",
     )
@@ -69,10 +90,14 @@ def balanced_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     counted = counted.withColumn("shard", F.expr("filter(_ends, x -> x._end > _place)[0].shard"))
     others = rows.join(placed, _TEXT, "left_anti").join(whole.select(*_TEXT, "shard"), _TEXT, "left")
     others = staged(others, "shard-others")
-    fill = running_total(others.where("shard is null").withColumn("_all", F.lit(0)), ["_all"], F.col("doc_id"), "_place", total)
+    # In random order, so that every shard has documents that can make room for others.
+    single = others.where("shard is null").withColumn("_all", F.lit(0))
+    fill = running_total(single, ["_all"], F.struct(F.xxhash64("row"), "row"), "_place", total)
     fill = fill.withColumn("shard", _interval(F.col("_place"), room))
-    columns = ["doc_id", "size", "text_crc32", "shard"]
-    found = counted.select(columns).union(others.where("shard is not null").select(columns)).union(fill.select(columns))
+    fixed = counted.select("row", "shard").union(others.where("shard is not null").select("row", "shard"))
+    start = fixed.withColumn("movable", F.lit(False)).union(fill.select("row", "shard", F.lit(True)))
+    settled = propagate(start, links_of(rows), total)
+    found = rows.select("row", "doc_id", "size", "text_crc32").join(settled.select("row", "shard"), "row").drop("row")
     return running_total(found, ["shard"], F.col("doc_id"), "slot", total)
 
 

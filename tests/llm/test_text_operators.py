@@ -206,3 +206,14 @@ def test_likelihood_counts(docs, empty, texts):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
         assert row.base_score == pytest.approx(base) and np.isfinite(row.score)
     assert text_likelihoods(empty, learn, tokenizer_path(packing.TOKENIZER_FILE)).count() == 0
+
+
+def test_near_copies_move_into_one_shard(spark):
+    # Made-up texts: 60 families of three near copies among 600 unrelated ones.
+    texts = [" ".join(f"f{i % 60}w{k}" for k in range(40 + i // 60)) for i in range(180)]
+    texts += [" ".join(f"s{i}w{k}" for k in range(20)) for i in range(600)]
+    rows = balanced_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), shards=20).collect()
+    assert set(Counter(row.shard for row in rows).values()) == {39}
+    shard = {row.doc_id: row.shard for row in rows}
+    cut = sum(shard[i] != shard[i % 60] for i in range(60, 180))
+    assert len(shard) == len(texts) and cut <= 12  # 114 of 120 if placed at random
