@@ -20,6 +20,8 @@ _WORK_SUBDIR = "reelstats"
 _STATE = "spark.sql.streaming.stateStore"
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Rows go to Python workers in batches of this size, so that long texts don't fill their memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Streaming state grows with the log, so it is kept on disk; batches checkpoint its changes only.
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
