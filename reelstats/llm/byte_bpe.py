@@ -19,25 +19,45 @@ import hashlib
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-
 from reelstats.llm.words import slices
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How this family of tokenizers cuts a text before encoding the parts on their own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED = 1_200_000  # encoded strings that a Python worker remembers (some 300 MB)
+REMEMBERED = 400_000  # entries of each memory of a Python worker (some 80 MB, up to twice as many entries for a time)
+LONG = 64  # characters; runs and parts of this length or more are encoded each time
 
 # A space after anything but white space always starts a new part.
 _SAFE_CUT = re.compile(r"(?<=\S) ")
 _LOOSE_SPACE = re.compile(r"\s ")
 _START = -1  # stands before the first token
+_PAIR = 1 << 32  # (left, right) is kept as left * _PAIR + right
+
+
+class Memory(dict):
+    """Results of a function; when full, only those used since the last time it was full stay."""
+
+    def __init__(self, function: Callable, size: int = REMEMBERED):
+        super().__init__()
+        self.function, self.size, self.older = function, size, {}
+
+    def __missing__(self, key):
+        found = self.older.get(key)
+        if found is None:
+            found = self.function(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
 
 
 class Vocabulary:
@@ -47,16 +67,14 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        #: For each next byte, the rank of the token that it ends (-1: only a beginning), and what can follow.
-        self.tree: dict[int, list] = {}
+        #: Finds the tokens that end at each byte, longest first; it reads bytes as characters 0 to 255.
+        self.endings = ahocorasick.Automaton()
         for token, rank in ranks.items():
-            branches, branch = self.tree, [-1, {}]
-            for byte in token:
-                branch = branches.setdefault(byte, [-1, {}])
-                branches = branch[1]
-            branch[0] = rank
+            self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.endings.make_automaton()
         self._halves: dict[int, tuple[int, int] | None] = {}
-        self.apart: dict[int, _Neighbours] = {}
+        #: By pair, whether the right token can follow the left one in an encoding.
+        self.apart = Memory(lambda pair: self.stay_apart(*divmod(pair, _PAIR)))
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
@@ -79,12 +97,6 @@ class Vocabulary:
             self._halves[token] = (parts[0], parts[1]) if len(parts) == 2 else None
         return self._halves[token]
 
-    def after(self, left: int) -> _Neighbours:
-        """For each token, whether it can follow ``left`` in an encoding."""
-        if left not in self.apart:
-            self.apart[left] = _Neighbours(self, left)
-        return self.apart[left]
-
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether the encoding of both tokens' bytes is these two tokens."""
         if len(self.tokens[right]) > 1 and self.halves(right) is None:
@@ -106,16 +118,6 @@ class Vocabulary:
                 return True
 
 
-class _Neighbours(dict):
-    def __init__(self, vocabulary: Vocabulary, left: int):
-        super().__init__()
-        self.vocabulary, self.left = vocabulary, left
-
-    def __missing__(self, right: int) -> bool:
-        self[right] = apart = self.vocabulary.stay_apart(self.left, right)
-        return apart
-
-
 class PrefixEncoding:
     """The encoding of a byte string that can grow and change."""
 
@@ -127,41 +129,33 @@ class PrefixEncoding:
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end."""
-        begin = len(self.data)
         self.data += more
-        self.last += [_START] * len(more)
-        self._extend(range(max(0, begin + 1 - self.vocabulary.longest), len(self.data)))
-
-    def _extend(self, starts: range) -> None:
-        """Find the prefixes whose last token begins in ``starts``."""
-        data, last, longest = self.data, self.last, self.vocabulary.longest
-        tree, after = self.vocabulary.tree, self.vocabulary.after
-        for start in starts:
-            follows, branches, end = None, tree, start
-            for byte in data[start : start + longest]:
-                if byte not in branches:
-                    break
-                token, branches = branches[byte]
-                end += 1
-                if token >= 0 and last[end] == _START:
-                    if follows is None:
-                        follows = after(last[start])
-                    if follows[token]:
-                        last[end] = token
+        self._extend(len(self.data))
+
+    def _extend(self, stop: int) -> None:
+        """Find the last tokens of the prefixes up to a length of ``stop``."""
+        last, apart, known = self.last, self.vocabulary.apart, len(self.last)
+        start = max(0, known - self.vocabulary.longest)
+        for end, (token, size) in self.vocabulary.endings.iter(self.data[start:stop].decode("latin-1")):
+            end += start + 1
+            if end == known and apart[last[end - size] * _PAIR + token]:
+                last.append(token)
+                known += 1
 
     def replace(self, start: int, stop: int, new: bytes) -> int:
         """Put ``new`` in place of the bytes from ``start`` to ``stop``; returns how many bytes were encoded again."""
         old, shift, longest = self.last, len(new) - (stop - start), self.vocabulary.longest
         self.data = self.data[:start] + new + self.data[stop:]
-        self.last = old[: start + 1] + [_START] * (len(self.data) - start)
-        agreeing = 0
-        for at in range(max(0, start + 1 - longest), len(self.data)):
-            agreeing = agreeing + 1 if at > start + len(new) and old[at - shift] == self.last[at] else 0
-            if agreeing >= longest:
-                self.last[at:] = old[at - shift :]
-                return at - start
-            self._extend(range(at, at + 1))
-        return len(self.data) - start
+        self.last = old[: start + 1]
+        at = start + len(new)
+        self._extend(at)
+        while at < len(self.data):
+            before, at = at, min(at + longest, len(self.data))
+            self._extend(at)
+            if at - before == longest and self.last[before + 1 :] == old[before + 1 - shift : at + 1 - shift]:
+                self.last += old[at + 1 - shift :]
+                break
+        return at - start
 
     def tokens(self) -> list[int]:
         found, end = [], len(self.data)
@@ -172,61 +166,45 @@ class PrefixEncoding:
 
 
 class TextEncoder:
-    """Encodes texts part by part."""
+    """Encodes texts part by part and remembers what it met; ids are decimal and joined by commas."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.parts = regex.compile(SPLIT)
+        self.tokens = {str(rank): token for rank, token in vocabulary.tokens.items()}
+        self.known_parts = Memory(self._part)
+        #: Runs of text from one safe cut to the next, without the space that begins them.
+        self.known_runs = Memory(lambda run: self._run(" " + run))
 
-    def encode(self, text: str) -> list[int]:
-        found = []
-        for part in self.parts.findall(text):
-            data = part.encode()
-            whole = self.vocabulary.ranks.get(data)
-            found += [whole] if whole is not None else PrefixEncoding(self.vocabulary, data).tokens()
-        return found
-
-    def decode(self, tokens: list[int]) -> bytes:
-        return b"".join(map(self.vocabulary.tokens.__getitem__, tokens))
-
+    def _part(self, part: str) -> str:
+        data = part.encode()
+        whole = self.vocabulary.ranks.get(data)
+        return ",".join(map(str, PrefixEncoding(self.vocabulary, data).tokens() if whole is None else [whole]))
 
-class _Runs(dict):
-    """What a run of text adds to a text's digests: ids, their number and the decoded bytes.
+    def _run(self, run: str) -> str:
+        known, new = self.known_parts.__getitem__, self._part
+        return ",".join([known(part) if len(part) < LONG else new(part) for part in self.parts.findall(run)])
 
-    A run reaches from one safe cut to the next; the keys leave out the space
-    that ``lead`` puts before it.
-    """
-
-    def __init__(self, encoder: TextEncoder, lead: str):
-        super().__init__()
-        self.encoder, self.lead = encoder, lead
-
-    def __missing__(self, run: str) -> tuple[str, int, bytes]:
-        tokens = self.encoder.encode(self.lead + run)
-        found = ",".join(map(str, tokens)), len(tokens), self.encoder.decode(tokens)
-        if len(run) < 64:
-            if len(self) >= CACHED:
-                self.clear()
-            self[run] = found
-        return found
+    def encode(self, text: str) -> str:
+        first, *later = _SAFE_CUT.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
+        known = self.known_runs.__getitem__
+        if len(text) >= LONG and max(map(len, later), default=0) >= LONG:
+            ids = [known(run) if len(run) < LONG else self._run(" " + run) for run in later]
+        else:
+            ids = list(map(known, later))
+        return ",".join([self._run(first), *ids] if first else ids)
 
+    def decode(self, ids: str) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.split(","))) if ids else b""
 
-class _Digests:
-    def __init__(self, vocabulary: Vocabulary):
-        encoder = TextEncoder(vocabulary)
-        self.first, self.later = _Runs(encoder, ""), _Runs(encoder, " ")
-
-    def of(self, text: str | None) -> tuple[int, str, str]:
+    def digests(self, text: str | None) -> tuple[int, str, str]:
         """The number of tokens, and the digests of the ids and of the decoded bytes."""
-        text = text or ""
-        first, *later = _SAFE_CUT.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
-        found = [self.first[first], *map(self.later.__getitem__, later)]
-        ids = ",".join([x[0] for x in found if x[1]])
-        decoded = b"".join([x[2] for x in found])
-        return sum([x[1] for x in found]), hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded).hexdigest()
+        ids = self.encode(text or "")
+        count = ids.count(",") + 1 if ids else 0
+        return count, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(self.decode(ids)).hexdigest()
 
 
-_workers: dict[str, _Digests] = {}  # by vocabulary file: stays in a Python worker from task to task
+_workers: dict[str, TextEncoder] = {}  # by vocabulary file: stays in a Python worker from task to task
 
 
 def byte_bpe_digests(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -243,9 +221,9 @@ def byte_bpe_digests(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if name not in _workers:
-            _workers[name] = _Digests(Vocabulary.from_file(SparkFiles.get(name)))
+            _workers[name] = TextEncoder(Vocabulary.from_file(SparkFiles.get(name)))
         for batch in (part for whole in batches for part in slices(whole)):
-            rows = map(_workers[name].of, batch.column("text").to_pylist())
+            rows = map(_workers[name].digests, batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, zip(*rows, strict=True))],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],

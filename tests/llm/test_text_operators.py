@@ -155,6 +155,10 @@ def test_byte_bpe_equals_the_reference_encoder(docs, texts):
         digest = hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert (row.n_tokens, row.ids_sha256) == (len(ids), digest)
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+    encoder = byte_bpe.TextEncoder(words)
+    encoder.known_parts.size = encoder.known_runs.size = words.apart.size = 3  # full all the time
+    for text in filter(None, texts.values()):
+        assert encoder.encode(text) == ",".join(map(str, plain.encode_ordinary(text)))
     draw = random.Random(2)
     for _ in range(50):  # appends and edits give the encoding of the whole
         data = bytes(draw.choices(b"the antion s", k=200))
