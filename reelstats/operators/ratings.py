@@ -101,3 +101,23 @@ def category_ratings(training: DataFrame, catalog: DataFrame) -> DataFrame:
     return joined.select(
         "category", "ratings", "raters", (F.col("total") / F.col("ratings")).alias("mean_rating")
     )
+
+
+def best_rated(ratings: DataFrame, k: int = 10, prior_votes: int = 10) -> DataFrame:
+    """The ``k`` movies with the highest weighted mean rating.
+
+    A user's latest rating of a movie is their vote (without a time: the
+    earliest; of equal times, the highest rating). Every movie gets
+    ``prior_votes`` more votes at the mean of all votes, so a few high ratings
+    do not beat many good ones.
+    """
+    latest = F.max(F.struct(F.coalesce("rated_at", F.lit(-(2**63))).alias("at"), "rating"))
+    complete = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & usable_rating())
+    votes = complete.groupBy("user_id", "movie_id").agg(latest.alias("last"))
+    movies = votes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("votes"), F.sum("last.rating").alias("total"))
+    usual = movies.select(F.sum("total") / F.sum("votes")).scalar()
+    weighted = (F.col("total") + prior_votes * usual) / (F.col("votes") + prior_votes)
+    rated = movies.select(
+        "movie_id", "votes", (F.col("total") / F.col("votes")).alias("mean_rating"), weighted.alias("weighted_rating")
+    )
+    return top_k(rated, [F.col("weighted_rating").desc(), "movie_id"], k)

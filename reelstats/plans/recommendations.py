@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from reelstats import session
 from reelstats.operators import ratings as rt
+from reelstats.operators.catalog import with_title
+from reelstats.operators.home_page import home_pages
 from reelstats.operators.metrics import counted
+from reelstats.operators.similar import common_raters, most_similar
 from reelstats.operators import reco_store as rs
 from reelstats.operators import recommend as rec
 from reelstats.plans.sql_parts import TRAINING_CTE
+from reelstats.sinks.lists import write_lists
 from reelstats.sinks.stores import KeyedStore
 from reelstats.sources.files import read_optional_catalog
 from reelstats.tables import read_table, table_path
@@ -71,6 +75,39 @@ OVERFULL_SQL = """
 SELECT user_id, count(*) AS stored_rows FROM reco_store GROUP BY user_id HAVING count(*) > 3"""
 
 
+SIMILAR_SQL = """WITH raters AS (
+  SELECT DISTINCT user_id, movie_id FROM movie_ratings
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)),
+sizes AS (SELECT movie_id, count(*) AS n FROM raters GROUP BY movie_id),
+pairs AS (
+  SELECT a.movie_id, b.movie_id AS similar_movie_id, count(*) AS common_raters
+  FROM raters a JOIN raters b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL HAVING count(*) >= 3),
+titles AS (SELECT DISTINCT movie_id, title FROM movie_catalog WHERE title IS NOT NULL)
+SELECT p.movie_id, row_number() OVER (PARTITION BY p.movie_id ORDER BY similarity DESC, similar_movie_id) AS place,
+       similar_movie_id, coalesce(title, 'unknown') AS similar_title, common_raters, similarity
+FROM (SELECT p.*, common_raters / (a.n + b.n - common_raters) AS similarity
+      FROM pairs p JOIN sizes a USING (movie_id) JOIN sizes b ON b.movie_id = similar_movie_id) p
+LEFT JOIN titles t ON t.movie_id = similar_movie_id QUALIFY place <= 10"""
+
+HOME_PAGE_SQL = """WITH scores AS (
+  SELECT CAST(user_id AS BIGINT) AS user_id, CAST(movie_id AS BIGINT) AS movie_id, max(TRY_CAST(predict_rating AS FLOAT)) AS score
+  FROM reco_store
+  WHERE regexp_full_match(user_id, '[0-9]{1,18}') AND regexp_full_match(movie_id, '[0-9]{1,18}')
+    AND NOT isnan(TRY_CAST(predict_rating AS FLOAT)) GROUP BY ALL),
+users AS (SELECT user_id FROM movie_ratings WHERE user_id IS NOT NULL UNION SELECT user_id FROM scores),
+choices AS (
+  SELECT user_id, movie_id, 'personal' AS source, score FROM scores
+  UNION ALL SELECT user_id, movie_id, 'popular', total_click
+  FROM users, (SELECT movie_id, max(total_click) AS total_click FROM click_totals WHERE movie_id IS NOT NULL GROUP BY 1)),
+unrated AS (
+  SELECT * FROM choices ANTI JOIN movie_ratings USING (user_id, movie_id)
+  QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY source) = 1),
+titles AS (SELECT DISTINCT movie_id, title FROM movie_catalog WHERE title IS NOT NULL)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY source, score DESC, movie_id) AS place, movie_id,
+       coalesce(title, 'unknown') AS movie_title, source
+FROM unrated LEFT JOIN titles USING (movie_id) QUALIFY place <= 3"""
+
+
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     return rt.training_rows(read_table(spark, data_dir, "movie_ratings"))
@@ -269,3 +306,25 @@ def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of four model settings, and the one that the final model uses."""
     session.prepare(spark)
     return select_model(spark, read_table(spark, data_dir, "movie_ratings"), session.work_dir(spark, "model-selection"))
+
+
+def similar_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie, the ten movies that share most of its raters, in a table that is looked up by movie."""
+    session.prepare(spark)
+    ratings = rt.drop_incomplete(read_table(spark, data_dir, "movie_ratings"))
+    similar = with_title(
+        most_similar(common_raters(ratings)), read_table(spark, data_dir, "movie_catalog"), "similar_movie_id", "similar_title"
+    )
+    columns = ["movie_id", "place", "similar_movie_id", "similar_title", "common_raters", "similarity"]
+    return write_lists(similar.select(*columns), session.work_dir(spark, "similar-movies"), "movie_id")
+
+
+def home_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three unrated movies for every known user's home page, in a table that is looked up by user."""
+    session.prepare(spark)
+    store, ratings, totals, catalog = (
+        read_table(spark, data_dir, name) for name in ("reco_store", "movie_ratings", "click_totals", "movie_catalog")
+    )
+    pages = with_title(home_pages(store, ratings, totals), catalog, name="movie_title")
+    columns = ["user_id", "place", "movie_id", "movie_title", "source"]
+    return write_lists(pages.select(*columns), session.work_dir(spark, "home-pages"), "user_id")

@@ -60,6 +60,9 @@ CASES = [
     ("refresh_reco_titles", recommendations.refresh_reco_titles, recommendations.REFRESHED_TITLES_SQL, None),
     ("typed_reco_store", recommendations.typed_reco_store, recommendations.TYPED_STORE_SQL, None),
     ("lookup_recommendations", recommendations.lookup_recommendations, recommendations.LOOKUP_SQL, None),
+    ("best_rated_movies", ratings.best_rated_movies, ratings.BEST_RATED_SQL, None),
+    ("similar_movies_job", recommendations.similar_movies_job, recommendations.SIMILAR_SQL, None),
+    ("home_page_job", recommendations.home_page_job, recommendations.HOME_PAGE_SQL, None),
     ("overfull_reco_users", recommendations.overfull_reco_users, recommendations.OVERFULL_SQL, None),
 ]
 
