@@ -90,3 +90,18 @@ def catalog_explore_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the exploration job on the stored catalogue."""
     return explore_catalog(spark, table_path(data_dir, "movie_catalog"),
                            session.work_dir(spark, "catalog-explore"))
+
+
+def clean_catalog(catalog: DataFrame, out_dir: str) -> DataFrame:
+    """Write the tidy catalogue and the number of movies per genre under ``out_dir``; returns the tidy catalogue."""
+    table = f"{out_dir}/catalog"
+    cat.tidy_catalog(catalog).write.mode("errorifexists").parquet(table)
+    tidy = catalog.sparkSession.read.parquet(table)
+    cat.genre_counts(tidy).write.mode("errorifexists").parquet(f"{out_dir}/genre_counts")
+    return tidy
+
+
+def catalog_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's tidy title, second name and genres."""
+    session.prepare(spark)
+    return clean_catalog(read_table(spark, data_dir, "movie_catalog"), session.work_dir(spark, "catalog-cleaning"))
