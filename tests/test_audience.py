@@ -6,9 +6,11 @@ import itertools
 
 from pyspark.sql import functions as F
 
-from reelstats.operators.home_page import free_places
+from reelstats.operators.home_page import free_places, home_pages
+from reelstats.operators.ratings import best_rated
 from reelstats.operators.similar import common_raters
 from reelstats.plans import ratings as plans
+from reelstats.schemas import TABLES
 from reelstats.tables import read_table
 from tests.conftest import data_dir
 from tests.frames import duck
@@ -48,3 +50,12 @@ def test_free_places_skip_the_taken_ones(spark):
     for user, places in taken.items():
         free = [n for n in range(1, 20) if n not in places][:3]
         assert [n + s for n, s in enumerate(skipped.get(user, [0, 0, 0]), 1)] == free
+
+
+def test_empty_tables_give_empty_lists(spark, scratch):
+    store, ratings, totals, catalog = (
+        spark.createDataFrame([], TABLES[name]) for name in ("reco_store", "movie_ratings", "click_totals", "movie_catalog")
+    )
+    assert home_pages(store, ratings, totals).count() == 0
+    assert best_rated(ratings).count() == 0
+    assert plans.count_active_raters(spark, {"none": ratings}, catalog, f"{scratch}/none").count() == 0
