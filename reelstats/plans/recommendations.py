@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelstats import session
 from reelstats.operators import ratings as rt
 from reelstats.operators.catalog import with_title
+from reelstats.operators.evaluation import best_unrated, liked_pairs, list_quality, popular_unrated
 from reelstats.operators.home_page import home_pages
 from reelstats.operators.metrics import counted
 from reelstats.operators.similar import common_raters, most_similar
@@ -89,6 +90,24 @@ FROM (SELECT p.*, common_raters / (a.n + b.n - common_raters) AS similarity
       FROM pairs p JOIN sizes a USING (movie_id) JOIN sizes b ON b.movie_id = similar_movie_id) p
 LEFT JOIN titles t ON t.movie_id = similar_movie_id QUALIFY place <= 10"""
 
+# The row of popular movies; what the model lists depends on its factors.
+POPULAR_QUALITY_SQL = f"""WITH timed AS (
+  SELECT CAST(user_id AS INTEGER) AS user_id, CAST(movie_id AS INTEGER) AS movie_id, rating, rated_at FROM movie_ratings
+  WHERE user_id BETWEEN 1 AND 2147483647 AND movie_id BETWEEN 1 AND 2147483647 AND NOT isnan(rating)),
+past AS (SELECT DISTINCT user_id, movie_id FROM timed WHERE rated_at < {NEW_RATINGS_SINCE}),
+liked AS (
+  SELECT DISTINCT user_id, movie_id FROM timed ANTI JOIN past USING (user_id, movie_id)
+  WHERE rated_at >= {NEW_RATINGS_SINCE} AND rating >= 4 AND user_id IN (SELECT user_id FROM past)),
+popular AS (SELECT movie_id, count(*) AS raters FROM past GROUP BY movie_id),
+listed AS (
+  SELECT user_id, movie_id
+  FROM (SELECT * FROM (SELECT DISTINCT user_id FROM liked), popular) ANTI JOIN past USING (user_id, movie_id)
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY raters DESC, movie_id) <= 3),
+found AS (SELECT count(*) AS hits FROM listed SEMI JOIN liked USING (user_id, movie_id))
+SELECT 'popular' AS method, (SELECT count(DISTINCT user_id) FROM liked) AS users, (SELECT count(*) FROM liked) AS liked, hits,
+       hits / nullif((SELECT count(*) FROM listed), 0) AS precision, hits / nullif((SELECT count(*) FROM liked), 0) AS recall
+FROM found"""
+
 HOME_PAGE_SQL = """WITH scores AS (
   SELECT CAST(user_id AS BIGINT) AS user_id, CAST(movie_id AS BIGINT) AS movie_id, max(TRY_CAST(predict_rating AS FLOAT)) AS score
   FROM reco_store
@@ -308,6 +327,36 @@ def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_model(spark, read_table(spark, data_dir, "movie_ratings"), session.work_dir(spark, "model-selection"))
 
 
+def compare_lists(spark: SparkSession, ratings: DataFrame, since: int, out_dir: str) -> DataFrame:
+    """Do users later like what the model lists for them, and more so than popular movies?
+
+    The model is trained on ratings with ``rated_at`` (epoch seconds) below
+    ``since`` and judged by the later ones; ratings without a time are left out.
+    """
+    timed = rt.training_rows(ratings, "rated_at")
+    before, later = timed.where(F.col("rated_at") < since).drop("rated_at"), timed.where(F.col("rated_at") >= since)
+    tables = {"past": before.select("user_id", "movie_id").distinct()}
+    tables["liked"] = liked_pairs(tables["past"], later)
+    for name, table in tables.items():
+        table.write.parquet(f"{out_dir}/{name}")
+    past, liked = (spark.read.parquet(f"{out_dir}/{name}") for name in tables)
+    users = liked.select("user_id").distinct()
+    listed = popular_unrated(past, users).withColumn("method", F.lit("popular"))
+    try:
+        own = best_unrated(rec.train_als(before), past, users)
+        listed = listed.unionByName(own.withColumn("method", F.lit("model")))
+    except rec.NoTrainingRows:
+        log.warning("no ratings before %d: the model lists nothing", since)
+    return list_quality(listed, liked)
+
+
+def recommendation_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many movies that users came to like since 2024 were in their top three before, by model and by popularity."""
+    session.prepare(spark)
+    out_dir = session.work_dir(spark, "recommendation-quality")
+    return compare_lists(spark, read_table(spark, data_dir, "movie_ratings"), NEW_RATINGS_SINCE, out_dir)
+
+
 def similar_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every movie, the ten movies that share most of its raters, in a table that is looked up by movie."""
     session.prepare(spark)
