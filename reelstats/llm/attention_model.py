@@ -5,6 +5,9 @@ hold ids that occur in the same texts, so the context tells the language and
 manner of a text. What counts is how much likelier the context makes a class
 than it is in general.
 
+A first model is fitted on a sample. Then any number of tasks train copies of it,
+each on its own texts, and the changes of all copies are averaged.
+
 A window has ``CONTEXT`` ids that only lend context and ``SCORED`` ids that are
 scored; windows overlap so that every id is scored once, with at least
 ``CONTEXT`` ids before it, or all that the text has.
@@ -56,7 +59,7 @@ class AttentionModel:
         random = np.random.default_rng(seed)
         self.size = size
         self.classes = np.zeros(size + 1, np.int64)
-        self.usual = np.full(CLASSES, 1 / CLASSES, np.float32)  # how often each class occurs
+        self.usual = np.full(CLASSES, 1 / CLASSES)  # how often each class occurs
         draw = lambda scale, *shape: random.normal(0, scale, shape).astype(np.float32)
         self.parts = {
             "embedding": draw(0.3, size + 1, WIDTH),
@@ -91,26 +94,27 @@ class AttentionModel:
             powers = np.exp(self._forward(read[i : i + 512])[-1])
             own = self.classes[ids]
             chosen = np.take_along_axis(powers, own[:, :, None], axis=2)[:, :, 0] / powers.sum(axis=2)
-            out[i : i + 512] = np.log10((1 - DOUBT) * chosen / self.usual[own] + DOUBT)
+            out[i : i + 512] = np.log10((1 - DOUBT) * chosen / np.maximum(self.usual[own], 1e-30) + DOUBT)
         out[wanted == self.size] = 0
         return out
 
+    def set_usual(self, mass: np.ndarray) -> None:
+        """Take how often each id occurs in general; classes that never occur are never predicted.
+
+        Then the usual frequencies, each raised by its gain, add up to 1 in any context.
+        """
+        usual = np.bincount(self.classes, np.append(mass, 0), CLASSES)
+        self.usual = usual / usual.sum()
+        self.parts["bias"] = np.where(usual > 0, self.parts["bias"], np.float32(NEVER))
+
     def fit(self, read: np.ndarray, wanted: np.ndarray, texts: np.ndarray, epochs: int = 3, seed: int = 6) -> None:
         """Train on windows; ``texts`` tells which text each window is from."""
         random = np.random.default_rng(seed)
         self._make_classes(wanted, texts, random)
-        moments = {name: [np.zeros_like(part), np.zeros_like(part)] for name, part in self.parts.items()}
-        step, batches = 0, max(1, len(read) // 64)
+        training, batches = Training(self), max(1, len(read) // 64)
         for _ in range(epochs):
             for batch in np.array_split(random.permutation(len(read)), batches):
-                step += 1
-                rate = 0.02 * (1 - step / (epochs * batches + 1))
-                for name, slope in self._slopes(read[batch], wanted[batch]).items():
-                    mean, square = moments[name]  # Adam
-                    mean += 0.1 * (slope - mean)
-                    square += 0.01 * (slope**2 - square)
-                    scale = np.sqrt(square / (1 - 0.99**step)) + 1e-6
-                    self.parts[name] -= rate * (mean / (1 - 0.9**step)) / scale
+                training.step(read[batch], wanted[batch], 0.02 * (1 - (training.steps + 1) / (epochs * batches + 1)))
 
     def _slopes(self, read: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
         p = self.parts
@@ -150,8 +154,8 @@ class AttentionModel:
         count[self.size] = 0
         sums = np.stack([np.bincount(ids, text_vectors[rows, i], self.size + 1) for i in range(16)], axis=1)
         place = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-        often = np.argsort(-count)[: 64 * CLASSES]
-        centres = place[random.choice(often, CLASSES, replace=False)]
+        often = np.argsort(-count)[: min(64 * CLASSES, max(1, np.count_nonzero(count)))]
+        centres = place[random.choice(often, CLASSES, replace=len(often) < CLASSES)]
         for _ in range(15):
             self.classes = (place @ centres.T).argmax(axis=1)
             for c in range(CLASSES):
@@ -159,5 +163,20 @@ class AttentionModel:
                 if count[own].sum():
                     centres[c] = count[own] @ place[own] / count[own].sum()
             centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-        mass = np.bincount(self.classes, count, CLASSES) + 1
-        self.usual = (mass / mass.sum()).astype(np.float32)
+
+
+class Training:
+    """Trains a model by Adam, a batch of windows at a time."""
+
+    def __init__(self, model: AttentionModel):
+        self.model, self.steps = model, 0
+        self.moments = {name: [np.zeros_like(part), np.zeros_like(part)] for name, part in model.parts.items()}
+
+    def step(self, read: np.ndarray, wanted: np.ndarray, rate: float) -> None:
+        self.steps += 1
+        for name, slope in self.model._slopes(read, wanted).items():
+            mean, square = self.moments[name]
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope**2 - square)
+            scale = np.sqrt(square / (1 - 0.99**self.steps)) + 1e-6
+            self.model.parts[name] -= rate * (mean / (1 - 0.9**self.steps)) / scale
