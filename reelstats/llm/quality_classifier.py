@@ -8,6 +8,9 @@ depends on how far the text compresses at all: endless repetition fits both
 dictionaries. So a logistic model also takes how far a text's compression lies
 below or above that of most good texts. It is fitted on labelled texts that are
 in neither dictionary, and turns the sizes into a probability.
+
+A dictionary takes pieces from all over each of its texts. The fit measures
+whole texts where they are, so only their sizes come to the driver.
 """
 
 from __future__ import annotations
@@ -17,16 +20,15 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.arrow import by_slices
 from reelstats.llm.words import text_bytes
 
 SAMPLE = 1000  # about so many labelled texts of each kind, half of them for the dictionaries
-SAMPLE_CHARS = 50_000  # longest piece of one text that the fit takes up
-ENTRY_BYTES = 1500  # longest piece of one text that a dictionary takes up
-DICTIONARY_BYTES = 400_000
+PIECES = 4  # evenly spread over a text that is too long for a dictionary
+PIECE_CHARS = 200
 LEVEL = 3
 LEAST_SCORE = 0.3  # from here on a text counts as good
 
@@ -55,21 +57,28 @@ def compressed_sizes(texts: pa.Array, compressors: list[zstandard.ZstdCompressor
     return np.stack(((bad - good) / (bad + good), np.log((good + 16) / (np.diff(first) + 16))), axis=1)
 
 
+def _excerpt(text: Column) -> Column:
+    """A whole short text; of a longer one, pieces from its beginning to its end."""
+    text = F.coalesce(text, F.lit(""))
+    room = F.length(text) - PIECE_CHARS
+    pieces = [F.substring(text, (room * i / (PIECES - 1)).cast("int") + 1, F.lit(PIECE_CHARS)) for i in range(PIECES)]
+    return F.when(room <= PIECE_CHARS * (PIECES - 1), text).otherwise(F.concat_ws("\n", *pieces))
+
+
 class QualityModel:
     """Dictionaries of good and bad text, and the logistic model over their compressed sizes."""
 
     def __init__(self, good: list[str], bad: list[str], share_good: float = 0.5):
-        half = [[x.encode()[:ENTRY_BYTES] for x in texts[::2]] for texts in (good, bad)]
-        self.dictionaries = tuple(b"".join(x)[-DICTIONARY_BYTES:] for x in half)
-        labels = np.array([1.0] * len(good[1::2]) + [0.0] * len(bad[1::2]))
-        share_good = float(np.clip(share_good, 1e-3, 1 - 1e-3))
+        self.dictionaries = tuple("".join(texts).encode() for texts in (good, bad))
+        self.share_good = float(np.clip(share_good, 1e-3, 1 - 1e-3))
         self.usual = np.zeros((2, 2))
-        self.weights = np.array([0, 0, 0, np.log(share_good / (1 - share_good))])
+        self.weights = np.array([0, 0, 0, np.log(self.share_good / (1 - self.share_good))])
+
+    def fit(self, sizes: np.ndarray, labels: np.ndarray) -> None:
+        """Learn from the compressed sizes of labelled texts; without both labels nothing changes."""
         if len(set(labels)) == 2:
-            rest = pa.array([*good[1::2], *bad[1::2]])
-            sizes = compressed_sizes(rest, _compressors(self.dictionaries))
             self.usual = np.quantile(sizes[labels == 1], [0.05, 0.95], axis=0)
-            self._fit(self._features(sizes), labels, share_good)
+            self._fit(self._features(sizes), labels, self.share_good)
 
     def _features(self, sizes: np.ndarray) -> np.ndarray:
         (low, shortest), (high, longest) = self.usual
@@ -90,16 +99,22 @@ class QualityModel:
             curve = (x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(ridge)
             self.weights = self.weights + np.clip(np.linalg.solve(curve, slope), -2, 2)
 
-    def scorer(self) -> Callable[[Column], Column]:
-        """A column function from text to its score."""
+    def measured(self, text: str) -> Column:
+        """The two compressed sizes of each text, as an array."""
+        return self._column(lambda sizes: pa.FixedSizeListArray.from_arrays(sizes.ravel(), 2).cast(pa.list_(pa.float64())), "array<double>")(text)
+
+    def score(self, text: str) -> Column:
+        return self._column(lambda sizes: pa.array(self.probabilities(sizes)), "double")(text)
+
+    def _column(self, result: Callable[[np.ndarray], pa.Array], returns: str) -> Callable[[str], Column]:
         made: list = []  # in each Python worker
 
-        def score(texts: pa.Array) -> pa.Array:
+        def run(texts: pa.Array) -> pa.Array:
             if not made:
                 made.extend(_compressors(self.dictionaries))
-            return pa.array(self.probabilities(compressed_sizes(texts, made)))
+            return result(compressed_sizes(texts, made))
 
-        return by_slices(score, "double")
+        return by_slices(run, returns)
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
@@ -112,12 +127,17 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
     picked = [
         marked.where(F.col("quality") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for kind in (0, 1)
     ]
-    # At most twice ``sample`` rows of two numbers.
-    chosen = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-    rows = chosen.select("quality", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_CHARS), F.xxhash64("doc_id")).collect()
-    rows.sort(key=lambda row: (row[2], row[1]))
-    texts = [[text for quality, text, _ in rows if quality == kind] for kind in (0, 1)]
-    return QualityModel(texts[1], texts[0], counts.get(1, 0) / max(1, sum(counts.values())))
+    # At most twice ``sample`` rows of three numbers.
+    halves = [rows.withColumn("half", F.row_number().over(Window.orderBy(F.xxhash64("doc_id"), "doc_id")) % 2) for rows in picked]
+    chosen = docs.select("doc_id", "text").join(F.broadcast(halves[0].union(halves[1])), "doc_id")
+    excerpts = chosen.where("half = 1").select("quality", _excerpt(F.col("text")), F.xxhash64("doc_id")).collect()
+    excerpts.sort(key=lambda row: (row[2], row[1]))
+    texts = [[text for quality, text, _ in excerpts if quality == kind] for kind in (0, 1)]
+    model = QualityModel(texts[1], texts[0], counts.get(1, 0) / max(1, sum(counts.values())))
+    rows = chosen.where("half = 0").select("quality", model.measured("text").alias("sizes")).collect()
+    rows.sort()
+    model.fit(np.array([row.sizes for row in rows], float).reshape(-1, 2), np.array([row.quality for row in rows], float))
+    return model
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, sample: int = SAMPLE) -> DataFrame:
@@ -130,5 +150,5 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, sample: int
     every score is the share of good labels.
     """
     model = train_quality_model(docs, labels.where(learn), sample)
-    scored = docs.select("doc_id", (~learn).alias("held_out"), model.scorer()("text").alias("score"))
+    scored = docs.select("doc_id", (~learn).alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LEAST_SCORE).cast("int"))

@@ -67,3 +67,22 @@ def test_held_out_quality(docs):
     rows = score_quality(docs, docs.select("doc_id", "quality"), F.col("doc_id") % 5 != 0).join(docs, "doc_id").collect()
     assert all(row.predicted == row.quality for row in rows if row.held_out and row.doc_id < 300)
     assert all(0 <= row.score <= 1 for row in rows)
+
+
+def test_quality_is_learned_from_whole_texts(spark):
+    # Made-up long texts; bad ones differ from good ones in their second half only.
+    draw = random.Random(9)
+    words = ["".join(draw.choices("abcdefgh", k=9)) for _ in range(2000)]
+    junk = ["".join(draw.choices("#$%&XYZ", k=9)) for _ in range(2000)]
+    rows = [
+        (i, " ".join(draw.choices(words, k=800) + draw.choices(junk if i % 2 else words, k=800)), 1 - i % 2) for i in range(120)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    found = score_quality(docs.drop("quality"), docs.drop("text"), F.col("doc_id") % 5 != 0).where("held_out").collect()
+    assert len(found) == 24 and all(row.predicted == 1 - row.doc_id % 2 for row in found)
+
+
+def test_quality_without_labels_or_rows(spark, docs):
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    assert len({row.score for row in score_quality(docs, none, F.lit(True)).collect()}) == 1
+    assert score_quality(docs.limit(0), none, F.lit(True)).count() == 0
