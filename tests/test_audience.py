@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 from pyspark.sql import functions as F
 
 from reelstats.operators.home_page import free_places, home_pages
 from reelstats.operators.ratings import best_rated
-from reelstats.operators.similar import common_raters
+from reelstats.operators.similar import common_raters, most_similar
 from reelstats.plans import ratings as plans
 from reelstats.schemas import TABLES
 from reelstats.tables import read_table
@@ -30,6 +31,16 @@ def test_slices_hold_every_pair_once(spark):
     assert common_raters(ratings.limit(0)).count() == 0
 
 
+def test_most_similar_movies_need_no_pairs_of_the_most_active_raters(spark):
+    draw = random.Random(3)
+    rows = [(user, movie) for user in range(40) for movie in range(120) if draw.random() < (0.6 if user < 12 else 0.03)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long")
+    want = {tuple(row) for row in most_similar(common_raters(ratings), 4).collect()}
+    assert {tuple(row) for row in most_similar(common_raters(ratings, k=4), 4).collect()} == want
+    everything = spark.range(3 * 400).selectExpr("id % 3 AS user_id", "id div 3 AS movie_id")  # 79,800 pairs
+    assert 400 <= common_raters(everything, k=4).count() <= 400 * 5
+
+
 def test_rater_counts_are_close_however_ratings_arrive(spark, scratch):
     folder = data_dir("odd")
     ratings, catalog = read_table(spark, folder, "movie_ratings"), read_table(spark, folder, "movie_catalog")
