@@ -19,6 +19,8 @@ EXPORT_SCHEMAS = {
     "click_log": schemas.CLICK_LOG_TEXT,
 }
 
+ROW_GROUP = 8 << 20  # bytes; a large file is read by as many tasks as it has row groups
+
 
 def import_exports(spark: SparkSession, exports: dict[str, str], target: str) -> DataFrame:
     """Write each table's CSV files as Parquet under ``target``; one row per table and column.
@@ -30,7 +32,8 @@ def import_exports(spark: SparkSession, exports: dict[str, str], target: str) ->
     reports = []
     for name, path in exports.items():
         table = table_path(target, name)
-        read_export(spark, path, EXPORT_SCHEMAS[name]).write.mode("errorifexists").parquet(table)
+        rows = read_export(spark, path, EXPORT_SCHEMAS[name])
+        rows.write.mode("errorifexists").option("parquet.block.size", ROW_GROUP).parquet(table)
         written = spark.read.schema(EXPORT_SCHEMAS[name]).parquet(table)
         reports.append(column_profile(written).select(F.lit(name).alias("source"), "*"))
     return reduce(DataFrame.union, reports)
