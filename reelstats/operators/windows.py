@@ -4,7 +4,8 @@ Windows are ``[start, end)`` and start at every multiple of the slide from
 the epoch, so with a 10 s size and a 5 s slide each click falls in exactly
 two windows. Spark expands each click into its windows and counts them
 with a partial (map-side) aggregation before the shuffle, so a movie with a
-large share of the clicks ships one partial count per task and window.
+large share of the clicks ships one partial count per task and window. Tasks hold
+a row per movie and window in memory, so only the start of a window is a key.
 Clicks without a time are in no window.
 """
 
@@ -34,14 +35,16 @@ def windowed_click_counts(
     slide = slide or size
     counted = (
         clicks.where(F.col(time_col).isNotNull())
-        .groupBy(F.window(time_col, size, slide).alias("w"), "movie_id")
+        .select("movie_id", F.window(time_col, size, slide).alias("w"))
+        .select("movie_id", "w.start")
+        .groupBy("movie_id", "start")
         .agg(F.count(F.lit(1)).alias("click_count"))
     )
     return counted.select(
         "movie_id",
         "click_count",
-        window_text("w.start").alias("window_start"),
-        window_text("w.end").alias("window_end"),
+        window_text("start").alias("window_start"),
+        window_text(F.col("start") + F.lit(size).cast("interval")).alias("window_end"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from reelstats.plans import catalog, clicks, increments, leaderboard, ratings, recommendations, windows
@@ -45,3 +47,11 @@ def test_click_scan_reads_only_needed_columns(spark):
 def test_lookup_filter_reaches_the_scan(spark):
     plan = _plan(recommendations.lookup_recommendations(spark, data_dir()))
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,7)]" in plan
+
+
+@pytest.mark.parametrize("query", [windows.sliding_click_counts, windows.top_window_counts, windows.top_movies_per_window],
+                         ids=lambda q: q.__name__)
+def test_tasks_count_windows_by_their_start_alone(spark, query):
+    plan = _plan(query(spark, data_dir()))
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\], functions=\[(?:partial_)?count\(1\)\]", plan)
+    assert keys and all(re.fullmatch(r"movie_id#\d+, start#\d+", k) for k in keys), keys
