@@ -31,7 +31,6 @@ class SnapshotHistory:
 
         The rows get the version's time as ``create_time``; ``label`` is kept with the version.
         """
-        rows = rows.persist()
 
         def write(latest: int | None) -> bool:
             before = self.table.meta(latest) if latest is not None else {}
@@ -39,18 +38,17 @@ class SnapshotHistory:
                 return False
             # Clocks of two writers may differ; versions never go back in time.
             now = max(dt.datetime.now(dt.UTC).isoformat(timespec="microseconds"), before.get("create_time", ""))
+            path = self.table.new_folder("data")
+            rows.withColumn("create_time", F.lit(now).cast("timestamp")).write.parquet(path)
             details = {
-                "version": before.get("version", 0) + 1, "label": label, "row_count": rows.count(), "create_time": now,
+                "version": before.get("version", 0) + 1, "label": label, "create_time": now,
+                "row_count": self.spark.read.schema(self.schema).parquet(path).count(),
                 "runs": before.get("runs", {}) | {run_id: batch_id},
             }
-            stamped = rows.withColumn("create_time", F.lit(now).cast("timestamp"))
-            self.table.commit({"data": stamped}, after=latest, meta=details)
+            self.table.commit({"data": path}, after=latest, meta=details)
             return True
 
-        try:
-            return self.table.update(write)
-        finally:
-            rows.unpersist()
+        return self.table.update(write)
 
     def versions(self) -> DataFrame:
         """One row per version: ``version, label, row_count, create_time``."""

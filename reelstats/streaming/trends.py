@@ -16,7 +16,8 @@ from reelstats.operators.trends import merge_bursts, merge_scores, single_bursts
 from reelstats.operators.windows import SLIDING_SIZE, SLIDING_SLIDE, windowed_click_counts
 from reelstats.sinks.history import SnapshotHistory
 from reelstats.sinks.merged import MergedTable
-from reelstats.streaming.common import deduped_clicks, run_id_for, start
+from reelstats.streaming.common import deduped_clicks, run_id_for, start, typed_stream
+from reelstats.streaming.seen import SeenNumbers
 
 
 def _summary_job(records: DataFrame, table: MergedTable, summary: Callable[[DataFrame], DataFrame], checkpoint: str,
@@ -54,19 +55,16 @@ def snapshot_history_job(records: DataFrame, history: SnapshotHistory, checkpoin
     A version's label is the first UTC day on which the batch's records arrived.
     """
     run_id = run_id_for(checkpoint)
-    clicks = deduped_clicks(records).select("movie_id", "event_time", F.lit(None).cast("date").alias("arrived"))
-    # Arrival days come from all records: a batch may hold no countable click.
-    days = records.select(
-        F.lit(None).cast("int").alias("movie_id"), F.lit(None).cast("timestamp").alias("event_time"),
-        F.to_date("ingest_time").alias("arrived"),
-    )
+    seen = SeenNumbers(history.spark, f"{checkpoint.rstrip('/')}/seen")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            day = batch.agg(F.min("arrived").cast("string").alias("day")).first().day
-            history.append(run_id, batch_id, windowed_click_counts(batch, size, slide), day)
-        finally:
-            batch.unpersist()
-
-    return start(clicks.unionByName(days).writeStream.foreachBatch(add), checkpoint, trigger)
+        # The day comes from all records: a batch may hold no countable click.
+        held = batch.agg(
+            F.min(F.to_date("ingest_time")).cast("string").alias("day"), F.min("seq_no").alias("low"), F.max("seq_no").alias("high")
+        ).first()
+        clicks = typed_stream(batch).select("seq_no", "movie_id", "event_time")
+        new = seen.unseen(clicks, held.low, held.high)
+        history.append(run_id, batch_id, windowed_click_counts(new, size, slide), held.day)
+        seen.add(run_id, batch_id, clicks)  # last, so that a batch that runs again does not find itself
+
+    return start(records.writeStream.foreachBatch(add), checkpoint, trigger)

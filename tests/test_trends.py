@@ -98,6 +98,19 @@ def test_every_batch_leaves_one_readable_version(spark, scratch):
     assert history.as_of(times[0] - dt.timedelta(seconds=1)).count() == 0
 
 
+def test_copies_of_any_earlier_batch_add_nothing_to_a_version(spark, scratch):
+    # Numbers around the borders of 64, and far apart; each file repeats some of all files before it.
+    numbers = [[1, 63, 64, 10**9], [0, 63, 65, 127], [64, 128, 10**9, 10**9 + 1], [0, 1, 128, 129]]
+    write_log_files(f"{scratch}/log", [[click(n, 0, str(n % 1000)) for n in part] for part in [*numbers, [0, 1, 65]]])
+    history = SnapshotHistory(spark, f"{scratch}/windows")
+    records = stream_click_log(spark, f"{scratch}/log/*.parquet", max_files_per_trigger=1)
+    job = snapshot_history_job(records, history, f"{scratch}/checkpoint", trigger=None)
+    run_to_end(job)
+    assert not any(p.stateOperators for p in job.recentProgress)  # no number is looked up one by one
+    counts = [{r.movie_id for r in history.read(v).collect()} for v in range(1, 6)]
+    assert counts == [{1, 63, 64, 0}, {0, 65, 127}, {128, 1}, {129}, set()]
+
+
 def test_two_jobs_share_one_totals_table(spark, scratch):
     write_log_files(f"{scratch}/log", stored_log_chunks(spark, 3))
     totals = TotalsStore(spark, f"{scratch}/totals")
