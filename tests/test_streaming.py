@@ -225,3 +225,13 @@ def test_window_upserts_start_without_readable_times(spark, scratch):
     run_to_end(watermarks.upserted_window_counts(records, f"{scratch}/windows", f"{scratch}/ck", trigger=None))
     rows = watermarks.WindowStore(spark, f"{scratch}/windows").read().collect()
     assert [r.click_count for r in rows] == [2, 2]
+
+
+def test_window_upserts_run_no_batch_without_clicks(spark, scratch):
+    write_log_files(f"{scratch}/log", [stored_log_chunks(spark, 50)[0]])
+    records = stream_click_log(spark, f"{scratch}/log/*.parquet")
+    job = watermarks.upserted_window_counts(records, f"{scratch}/windows", f"{scratch}/checkpoint", trigger=None)
+    run_to_end(job)
+    assert os.listdir(f"{scratch}/checkpoint/commits").count("0") == 1
+    assert "1" not in os.listdir(f"{scratch}/checkpoint/commits")
+    assert spark.conf.get(watermarks.EMPTY_BATCHES) == "true"
