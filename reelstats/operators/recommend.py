@@ -24,7 +24,9 @@ RANK = 10
 MAX_ITER = 10
 REG_PARAM = 0.01
 SEED = 42
-BLOCKS = 10
+USER_BLOCKS = 10
+# Every iteration sends a user's factors to each block of movies that the user rated, so these are few.
+MOVIE_BLOCKS = 3
 UNKNOWN_TITLE = "unknown"
 
 
@@ -51,11 +53,12 @@ def als_estimator(rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float =
 
 
 def train_als(training: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM,
-              seed: int = SEED, user_blocks: int = BLOCKS, movie_blocks: int = BLOCKS) -> ALSModel:
+              seed: int = SEED, user_blocks: int = USER_BLOCKS, movie_blocks: int = MOVIE_BLOCKS) -> ALSModel:
     """Fit ALS on all training rows (no hold-out).
 
     The factors of users and movies are solved in that many tasks each; more
-    blocks suit more data. Together with the seed they decide the factors.
+    blocks suit more data but send more of it. The seed and the blocks of users
+    decide the factors; the blocks of movies change no more than their rounding.
     """
     checkpoint_root(training.sparkSession)  # ALS checkpoints its factor lineage there
     if training.isEmpty():

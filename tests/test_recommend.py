@@ -58,6 +58,15 @@ def test_same_seed_same_factors(spark, training, model):
     assert all(np.allclose(a[k], b[k], atol=1e-5) for k in a)
 
 
+def test_few_blocks_of_movies_give_the_same_factors(training, model):
+    assert model.itemFactors.rdd.getNumPartitions() == 3  # a user's factors are sent to each of them
+    many = rec.train_als(training, movie_blocks=10)
+    for few, more in ((model.userFactors, many.userFactors), (model.itemFactors, many.itemFactors)):
+        a, b = _factors(few), _factors(more)
+        assert a.keys() == b.keys()
+        assert all(np.allclose(a[k], b[k], atol=1e-4) for k in a)
+
+
 def test_rmse_beats_movie_means(spark, training, model):
     scored = model.transform(training)
     rmse = scored.select(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
